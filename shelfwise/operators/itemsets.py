@@ -154,8 +154,9 @@ def fpgrowth(bi: DataFrame, min_count: int | None = None, min_support: float | N
         return _empty_result(bi, ())
     scalar = max(scalar, 1)
     baskets = bi.groupBy("basket_id").agg(F.collect_set("item").alias("items"))
+    params = {"numPartitions": partitions} if partitions else {}
     model = FPGrowth(itemsCol="items", minSupport=(scalar - 0.5) / n, minConfidence=1.0,
-                     numPartitions=partitions).fit(baskets)
+                     **params).fit(baskets)
     result = model.freqItemsets.select(F.sort_array("items").alias("itemset"),
                                        F.size("items").alias("size"),
                                        F.col("freq").cast("bigint").alias("support"))

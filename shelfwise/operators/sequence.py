@@ -51,8 +51,10 @@ def carry_previous(df: DataFrame, order_col: str, value_col: str, out: str,
     inside = Window.partitionBy("_bucket").orderBy(F.col(order_col)).rowsBetween(
         Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_prev", F.last(F.col(value_col), ignorenulls=True).over(inside))
-    ends = (tagged.where(F.col(value_col).isNotNull())
-            .groupBy("_bucket").agg(F.max_by(F.col(value_col), F.col(order_col)).alias("_end")))
+    # One row per bucket (its last value, null when it has none): a table
+    # of ``rows / bucket_width`` rows, scanned in order to bridge buckets.
+    ends = tagged.groupBy("_bucket").agg(F.max_by(
+        F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_end"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bridge = ends.select("_bucket", F.last("_end", ignorenulls=True).over(before).alias("_bridge"))
     return (tagged.join(bridge, "_bucket", "left")
