@@ -48,13 +48,13 @@ def visit_contents(events: DataFrame) -> DataFrame:
     """What each visit holds: ``visit_id, product_id, customer_id, store_id,
     quantity`` with quantity = takes minus returns, kept when above 0."""
     a = canonical_action()
-    signed = (events.dropDuplicates(["event_id"])
-              .where(F.col("product_id").isNotNull() & a.isNotNull())
-              .select("visit_id", "product_id", "customer_id", "store_id",
-                      F.when(a == TAKE, 1).otherwise(-1).alias("delta")))
-    return (signed.groupBy("visit_id", "product_id")
-            .agg(F.sum("delta").cast("bigint").alias("quantity"),
-                 F.max("customer_id").alias("customer_id"),
-                 F.max("store_id").alias("store_id"))
-            .where(F.col("quantity") > 0)
-            .select("visit_id", "product_id", "customer_id", "store_id", "quantity"))
+    distinct = events.dropDuplicates(["event_id"])
+    held = (distinct.where(F.col("product_id").isNotNull() & a.isNotNull())
+            .groupBy("visit_id", "product_id")
+            .agg(F.sum(F.when(a == TAKE, 1).otherwise(-1)).cast("bigint").alias("quantity"))
+            .where(F.col("quantity") > 0))
+    # Customer and store belong to the visit: taken over all of its events.
+    visits = distinct.groupBy("visit_id").agg(F.max("customer_id").alias("customer_id"),
+                                              F.max("store_id").alias("store_id"))
+    return held.join(visits, "visit_id").select(
+        "visit_id", "product_id", "customer_id", "store_id", "quantity")

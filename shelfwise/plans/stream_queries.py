@@ -21,6 +21,7 @@ from shelfwise.operators.popularity import count_threshold, popular_items
 from shelfwise.operators.sequence import dense_positions
 from shelfwise.plans.inputs import CART_SUGGESTIONS
 from shelfwise.plans.itemset_queries import frequent_product_pairs
+from shelfwise.plans.recommend_queries import CART_RECOMMENDATIONS_SQL
 from shelfwise.session import materialize, work_path
 from shelfwise.sources.tables import read_table, read_table_stream
 from shelfwise.streaming.aggregates import (
@@ -41,11 +42,44 @@ def split_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_values(read_table(spark, data_dir, "log_messages"))
 
 
+# Lines of each message: one trailing line break removed, then split at
+# CRLF or LF; line_index counts from 0.
+SPLIT_MESSAGES_SQL = r"""
+WITH m AS (SELECT message_id,
+                  string_split_regex(regexp_replace(value, '\r?\n$', ''), '\r?\n') AS parts
+           FROM log_messages)
+SELECT message_id, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS line_index,
+       unnest(parts) AS line
+FROM m
+"""
+
+
 def message_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item key (text before the first comma) of every non-blank line."""
     return item_keys(split_messages(spark, data_dir)).select("message_id", "line_index", "item")
 
 
+MESSAGE_ITEM_KEYS_SQL = rf"""
+SELECT message_id, line_index, split_part(line, ',', 1) AS item
+FROM ({SPLIT_MESSAGES_SQL}) WHERE NOT regexp_full_match(line, '\s*')
+"""
+
+# Per-message counts of first-field items; batch_id is the message's position.
+INTERVAL_COUNTS_SQL = r"""
+WITH m AS (SELECT row_number() OVER (ORDER BY message_id) - 1 AS batch_id,
+                  string_split_regex(regexp_replace(value, '\r?\n$', ''), '\r?\n') AS parts
+           FROM log_messages),
+l AS (SELECT batch_id, unnest(parts) AS line FROM m)
+SELECT batch_id, split_part(line, ',', 1) AS item, count(*) AS purchases
+FROM l WHERE NOT regexp_full_match(line, '\s*') GROUP BY 1, 2
+"""
+
+INTERVAL_THRESHOLDS_SQL = f"""
+SELECT batch_id, CAST(quantile_disc(purchases, 0.75) AS DOUBLE) AS threshold, count(*) AS items
+FROM ({INTERVAL_COUNTS_SQL}) GROUP BY batch_id
+"""
+
+
 # ------------------------------------------------------------ interval views
 def message_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_id, message_id, value``: messages numbered in id order."""
@@ -63,6 +97,9 @@ def message_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_item_counts(spark, data_dir).select("batch_id", "item", "purchases")
 
 
+MESSAGE_BATCH_COUNTS_SQL = INTERVAL_COUNTS_SQL
+
+
 def message_popular_same_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items above their own interval's 75th-percentile count (no lag)."""
     return popular_items(interval_item_counts(spark, data_dir), "purchases", by=["batch_id"],
@@ -70,6 +107,13 @@ def message_popular_same_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "item", "purchases", "threshold")
 
 
+MESSAGE_POPULAR_SAME_BATCH_SQL = f"""
+SELECT batch_id, item, purchases, threshold
+FROM ({INTERVAL_COUNTS_SQL}) c JOIN ({INTERVAL_THRESHOLDS_SQL}) t USING (batch_id)
+WHERE purchases > threshold
+"""
+
+
 def approx_batch_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-interval 75th-percentile count from merged quantile sketches."""
     return count_threshold(interval_item_counts(spark, data_dir), "purchases", by=["batch_id"],
@@ -92,16 +136,33 @@ def popularity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_popularity_stream(spark, data_dir).popular_items(spark)
 
 
+POPULARITY_STREAM_JOB_SQL = f"""
+WITH a AS (SELECT batch_id, lag(threshold) OVER (ORDER BY batch_id) AS threshold
+           FROM ({INTERVAL_THRESHOLDS_SQL}))
+SELECT batch_id, item, purchases, a.threshold
+FROM ({INTERVAL_COUNTS_SQL}) c JOIN a USING (batch_id) WHERE purchases > a.threshold
+"""
+
+
 def latest_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's newest per-interval count, from the stream's keyed store."""
     return run_popularity_stream(spark, data_dir).latest_counts(spark)
 
 
+LATEST_ITEM_COUNTS_SQL = f"""
+SELECT item, arg_max(purchases, batch_id) AS purchases, max(batch_id) AS batch_id
+FROM ({INTERVAL_COUNTS_SQL}) GROUP BY item
+"""
+
+
 def batch_thresholds_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One threshold row per interval with lines, from the stream's table."""
     return run_popularity_stream(spark, data_dir).batch_thresholds(spark)
 
 
+BATCH_THRESHOLDS_TABLE_SQL = INTERVAL_THRESHOLDS_SQL
+
+
 def product_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity stream keyed by the parsed product instead of field 0."""
     return run_popularity_stream(spark, data_dir, items="product").popular_items(spark)
@@ -131,6 +192,19 @@ def message_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          window_item_counts(stream))
 
 
+MESSAGE_WINDOW_COUNTS_SQL = rf"""
+WITH l AS (SELECT sent_at, line FROM (
+             SELECT sent_at, unnest(string_split_regex(
+                      regexp_replace(value, '\r?\n$', ''), '\r?\n')) AS line
+             FROM log_messages)
+           WHERE NOT regexp_full_match(line, '\s*'))
+SELECT to_timestamp(floor(epoch(sent_at) / 15) * 15) AS window_start,
+       to_timestamp(floor(epoch(sent_at) / 15) * 15 + 15) AS window_end,
+       split_part(line, ',', 1) AS item, count(*) AS purchases
+FROM l GROUP BY 1, 2, 3
+"""
+
+
 def message_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per product key per purchase day, late lines in their own day."""
     stream = read_table_stream(spark, data_dir, "log_messages")
@@ -145,6 +219,14 @@ def hourly_take_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          ["hour_start", "store_id", "product_id"], hourly_takes(stream))
 
 
+HOURLY_TAKE_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM shelf_events)
+SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_start, store_id, product_id,
+       count(*) AS takes
+FROM e WHERE lower(trim(action)) = 'take' AND product_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def live_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, products taken more often than that hour's 75th-percentile count."""
     target = work_path(spark, "live-popularity")
@@ -154,6 +236,17 @@ def live_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.popular_now(spark)
 
 
+LIVE_POPULARITY_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM shelf_events),
+c AS (SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_start, product_id,
+             count(*) AS takes
+      FROM e WHERE lower(trim(action)) = 'take' AND product_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT hour_start, CAST(quantile_disc(takes, 0.75) AS DOUBLE) AS threshold FROM c GROUP BY 1)
+SELECT hour_start, product_id, takes, threshold FROM c JOIN t USING (hour_start)
+WHERE takes > threshold
+"""
+
+
 def visit_cart_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each visit currently holds, from takes and put-backs."""
     target = work_path(spark, "visit-state")
@@ -163,6 +256,20 @@ def visit_cart_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.current(spark)
 
 
+# Customer and store are the visit's, taken over all of its events.
+VISIT_CART_STATE_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM shelf_events),
+v AS (SELECT visit_id, max(customer_id) AS customer_id, max(store_id) AS store_id
+      FROM e GROUP BY 1),
+q AS (SELECT visit_id, product_id,
+             sum(CASE WHEN lower(trim(action)) = 'take' THEN 1 ELSE -1 END) AS quantity
+      FROM e WHERE product_id IS NOT NULL AND lower(trim(action)) IN ('take', 'return')
+      GROUP BY 1, 2)
+SELECT visit_id, product_id, v.customer_id, v.store_id, quantity
+FROM q JOIN v USING (visit_id) WHERE quantity > 0
+"""
+
+
 def cart_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five suggestions per arriving cart, from frequent pairs of the history."""
     target = work_path(spark, "cart-suggestions")
@@ -172,3 +279,6 @@ def cart_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     return job.current(spark).select("cart_id", "rank", "product_id", "score")
 
+
+
+CART_RECOMMENDATION_STREAM_SQL = CART_RECOMMENDATIONS_SQL

@@ -115,13 +115,17 @@ def _update_visit(key, batches: Iterator[pd.DataFrame], state: GroupState):
         customer, store, products, quantities, last_ms = state.get
         held = dict(zip(products, quantities))
     for pdf in batches:
-        sums = pdf.groupby("product_id")["delta"].sum()
+        counted = pdf[pdf["delta"] != 0]
+        sums = counted.groupby("product_id")["delta"].sum()
         for product, delta in sums.items():
             held[int(product)] = held.get(int(product), 0) + int(delta)
-        if customer is None and pdf["customer_id"].notna().any():
-            customer = int(pdf["customer_id"].dropna().iloc[0])
-        if store is None and pdf["store_id"].notna().any():
-            store = int(pdf["store_id"].dropna().iloc[0])
+        # Customer and store are the visit's, over all of its events.
+        if pdf["customer_id"].notna().any():
+            seen = int(pdf["customer_id"].max())
+            customer = seen if customer is None else max(customer, seen)
+        if pdf["store_id"].notna().any():
+            seen = int(pdf["store_id"].max())
+            store = seen if store is None else max(store, seen)
         last_ms = max(last_ms, int(pdf["event_ms"].max()))
     products = sorted(held)
     state.update((customer, store, products, [held[p] for p in products], last_ms))
@@ -153,10 +157,13 @@ class VisitState:
     @staticmethod
     def holdings(events: DataFrame) -> DataFrame:
         a = canonical_action()
+        counts = F.col("product_id").isNotNull() & a.isin(TAKE, RETURN)
+        # Every event of a visit is passed on (it names the visit's customer
+        # and store); only takes and put-backs of known products change holdings.
         signed = (distinct_events(events)
-                  .where(F.col("product_id").isNotNull() & a.isin(TAKE, RETURN))
                   .select("visit_id", "product_id", "customer_id", "store_id", "event_time",
-                          F.when(a == TAKE, 1).otherwise(-1).alias("delta"),
+                          F.when(counts & (a == TAKE), 1).when(counts, -1).otherwise(0)
+                          .alias("delta"),
                           (F.unix_micros("event_time") / 1000).cast("long").alias("event_ms")))
         return signed.groupBy("visit_id").applyInPandasWithState(
             _update_visit, VISIT_OUTPUT_SCHEMA, VISIT_STATE_SCHEMA, "update",
