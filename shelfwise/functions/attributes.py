@@ -6,11 +6,15 @@ its first ``=``, trim key and value, lower-case the key; pieces without
 wins.  The text varies between stores (key order, case, spaces around
 ``=``, a missing trailing ``;``, extra keys), so products are matched on
 the parsed attributes, never on the raw text.
+
+Parsing is a few array passes per text.  The pair array and its keys are
+computed in their own projection so Spark evaluates them once per row;
+callers with many repeated texts parse the distinct texts and join back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Attribute keys that identify a product; flavor is absent for non-food.
@@ -21,24 +25,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def attribute_pairs(product) -> Column:
-    """Array of ``struct(k, v)``, in text order, last occurrence of a key only."""
+def _pairs(product) -> Column:
+    """``struct(k, v)`` per piece holding ``=`` with a non-empty key, in text order."""
     p = _col(product)
     body = F.when(p.endswith(";"), p.substr(F.lit(1), F.length(p) - 1)).otherwise(p)
     pieces = F.filter(F.split(body, ";", -1), lambda x: F.instr(x, "=") > 0)
-    pairs = F.transform(pieces, lambda x, i: F.struct(
+    pairs = F.transform(pieces, lambda x: F.struct(
         F.lower(F.trim(F.substring_index(x, "=", 1))).alias("k"),
-        F.trim(x.substr(F.instr(x, "=") + 1, F.lit(1 << 30))).alias("v"),
-        i.alias("i")))
-    pairs = F.filter(pairs, lambda e: e["k"] != "")
-    last = F.filter(pairs, lambda e: ~F.exists(
-        pairs, lambda o: (o["k"] == e["k"]) & (o["i"] > e["i"])))
-    return F.transform(last, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
+        F.trim(x.substr(F.instr(x, "=") + 1, F.lit(1 << 30))).alias("v")))
+    return F.filter(pairs, lambda e: e["k"] != "")
 
 
-def attribute_map(product) -> Column:
-    """``MAP<STRING,STRING>`` of all attributes of a product text."""
-    return F.map_from_entries(attribute_pairs(product))
+def with_attribute_map(df: DataFrame, product_col: str = "product",
+                       out: str = "attributes") -> DataFrame:
+    """``df`` with ``out``: ``MAP<STRING,STRING>`` of the product text's attributes."""
+    staged = (df.withColumn("_pairs", _pairs(product_col))
+              .withColumn("_keys", F.transform("_pairs", lambda e: e["k"])))
+    # Keep pair i when it is the last occurrence of its key.
+    last = F.filter("_pairs", lambda e, i: i == F.size("_keys") - F.array_position(
+        F.reverse("_keys"), e["k"]))
+    return staged.withColumn(out, F.map_from_entries(last)).drop("_pairs", "_keys")
 
 
 def typed_attributes(attributes) -> list[Column]:
@@ -72,6 +78,15 @@ def product_item_key(attributes) -> Column:
                   & get("size").isNotNull(), key)
 
 
-def category_key(product) -> Column:
-    """Trimmed, lower-cased category of a product text, or null."""
-    return F.lower(F.trim(F.try_element_at(attribute_map(product), F.lit("category"))))
+def category_key(attributes) -> Column:
+    """Trimmed, lower-cased category from an attribute map, or null."""
+    return F.lower(F.trim(F.try_element_at(_col(attributes), F.lit("category"))))
+
+
+def parse_distinct_texts(df: DataFrame, product_col: str = "product",
+                         out: str = "attributes") -> DataFrame:
+    """``df`` with the attribute map of its product text, parsing each
+    distinct text once: distinct texts are far fewer than lines."""
+    texts = with_attribute_map(df.select(F.col(product_col).alias("_text")).distinct(),
+                               "_text", out)
+    return (df.join(texts, df[product_col].eqNullSafe(texts["_text"])).drop("_text"))

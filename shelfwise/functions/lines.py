@@ -77,13 +77,13 @@ def _finite_double(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def parse_record(line) -> Column:
-    """Struct of the eight typed fields plus ``reason`` (null when valid).
+def parse_record(parts) -> Column:
+    """Struct of the eight typed fields plus ``reason`` (null when valid),
+    from the comma fields of a line (see :func:`fields`).
 
-    ``line`` must already be free of its trailing CR.  Text fields keep
-    their content exactly as written.
+    Text fields keep their content exactly as written.
     """
-    parts = fields(line)
+    parts = _col(parts)
     n = F.size(parts)
     ints = [_digits_bigint(F.get(parts, i)) for i in INTEGER_FIELDS]
     number = _finite_double(F.get(parts, NUMBER_FIELD))

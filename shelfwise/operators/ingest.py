@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.attributes import attribute_map, product_item_key
+from shelfwise.functions.attributes import parse_distinct_texts, product_item_key
 from shelfwise.functions.lines import (
-    RECORD_FIELDS, customer_item, drop_trailing_cr, is_blank, item_key, message_lines,
+    RECORD_FIELDS, customer_item, drop_trailing_cr, fields, is_blank, item_key, message_lines,
     parse_record)
 
 
@@ -45,11 +45,12 @@ def item_keys(lines: DataFrame, line_col: str = "line", blank: str | None = None
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with the eight typed fields and ``reason`` (null when
     valid).  The input columns are kept."""
-    cleaned = drop_trailing_cr(line_col)
-    return (lines.where(~is_blank(cleaned))
-            .withColumn("_rec", parse_record(cleaned))
-            .select("*", *[F.col(f"_rec.{c}").alias(c) for c in RECORD_FIELDS + ["reason"]])
-            .drop("_rec"))
+    staged = (lines.withColumn("_clean", drop_trailing_cr(line_col))
+              .where(~is_blank("_clean"))
+              .withColumn("_parts", fields("_clean"))
+              .withColumn("_rec", parse_record("_parts")))
+    return (staged.select("*", *[F.col(f"_rec.{c}").alias(c) for c in RECORD_FIELDS + ["reason"]])
+            .drop("_rec", "_parts", "_clean"))
 
 
 def valid_records(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,8 +66,10 @@ def quarantine(parsed: DataFrame, keys: Sequence[str], line_col: str = "line") -
 def with_product_key(records: DataFrame, product_col: str = "product",
                      out: str = "item") -> DataFrame:
     """Records with ``out`` = the ``category|brand|flavor|size`` product key;
-    records whose product text lacks one are dropped."""
-    return (records.withColumn(out, product_item_key(attribute_map(product_col)))
+    records whose product text lacks one are dropped.  Each distinct text is
+    parsed once."""
+    return (parse_distinct_texts(records, product_col, "_attrs")
+            .withColumn(out, product_item_key("_attrs")).drop("_attrs")
             .where(F.col(out).isNotNull()))
 
 

@@ -35,8 +35,11 @@ def valid_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid landing-file records carrying a ``category|brand|flavor|size`` item."""
-    return with_product_key(valid_log_records(spark, data_dir))
+    """``file_name, customer_id, item`` of valid landing-file records, where
+    item is the ``category|brand|flavor|size`` key; one row per distinct
+    file, customer and product text before the texts are parsed."""
+    records = valid_log_records(spark, data_dir).select("file_name", "customer_id", "product")
+    return with_product_key(records.distinct())
 
 
 def message_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.attributes import category_key
+from shelfwise.functions.attributes import category_key, parse_distinct_texts
 from shelfwise.operators.baskets import baskets, basket_items, support_count_table
 from shelfwise.operators.index import index_rows, report_lines
 from shelfwise.operators.itemsets import (
@@ -209,7 +209,9 @@ FROM fp p JOIN fp q ON (p.a, p.c) < (q.a, q.c)
 
 def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of product categories the same customers buy, at 20% support."""
-    p = purchases(spark, data_dir).select("customer_id", category_key("product").alias("category"))
+    pairs = purchases(spark, data_dir).select("customer_id", "product").distinct()
+    p = parse_distinct_texts(pairs).select("customer_id",
+                                           category_key("attributes").alias("category"))
     bi = basket_items(p, "customer_id", "category")
     return frequent_itemsets(bi, min_support=CATEGORY_SUPPORT, min_size=2)
 

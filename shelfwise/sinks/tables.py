@@ -68,9 +68,12 @@ class VersionedTable(BatchTable):
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         rows = self.read(spark, before)
         version = self.version or BATCH_COL
-        newest = rows.groupBy(*self.keys).agg(F.max(version).alias("_newest"))
-        result = (rows.join(newest, self.keys)
-                  .where(F.col(version) == F.col("_newest")).drop("_newest"))
+        newest = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).agg(
+            F.max(version).alias("_newest"))
+        # Null-safe: a key column may be null (an aggregate group without a product).
+        cond = [rows[k].eqNullSafe(newest[f"_k_{k}"]) for k in self.keys]
+        result = (rows.join(newest, cond).where(F.col(version) == F.col("_newest"))
+                  .drop("_newest", *[f"_k_{k}" for k in self.keys]))
         columns = [f.name for f in self.schema.fields] + ([] if self.version else [BATCH_COL])
         if self.marker:
             result = result.where(~F.col(self.marker))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.attributes import attribute_map, product_item_key
+from shelfwise.functions.attributes import product_item_key, with_attribute_map
 from shelfwise.functions.lines import is_blank, item_key
 from shelfwise.operators.ingest import parse_lines, split_messages
 from shelfwise.sinks.tables import VersionedTable
@@ -66,8 +66,9 @@ def daily_product_counts(messages: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(split_messages(messages.select("message_id", "value")))
     valid = parsed.where(F.col("reason").isNull())
-    keyed = valid.select(F.floor("day_offset").cast("bigint").alias("day"),
-                         product_item_key(attribute_map("product")).alias("item"))
+    keyed = with_attribute_map(valid, "product", "_attrs").select(
+        F.floor("day_offset").cast("bigint").alias("day"),
+        product_item_key("_attrs").alias("item"))
     return (keyed.where(F.col("item").isNotNull())
             .groupBy("day", "item").agg(F.count(F.lit(1)).alias("purchases")))
 

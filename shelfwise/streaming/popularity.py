@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.attributes import attribute_map, product_item_key
+from shelfwise.functions.attributes import parse_distinct_texts, product_item_key
 from shelfwise.functions.lines import drop_trailing_cr, fields, is_blank, item_key
 from shelfwise.functions.quantiles import DEFAULT_PERCENTILE
 from shelfwise.operators.baskets import item_counts
@@ -64,10 +64,12 @@ def first_field_items(lines: DataFrame) -> DataFrame:
 
 def product_items(lines: DataFrame) -> DataFrame:
     """Item = the ``category|brand|flavor|size`` key of eight-field lines."""
-    cleaned = lines.withColumn("line", drop_trailing_cr("line")).where(~is_blank("line"))
-    parts = fields("line")
-    return (cleaned.where(F.size(parts) == 8)
-            .withColumn("item", product_item_key(attribute_map(F.get(parts, 7))))
+    cleaned = (lines.withColumn("line", drop_trailing_cr("line")).where(~is_blank("line"))
+               .withColumn("_parts", fields("line")))
+    eight = (cleaned.where(F.size("_parts") == 8)
+             .withColumn("_product", F.get("_parts", 7)).drop("_parts"))
+    return (parse_distinct_texts(eight, "_product", "_attrs")
+            .withColumn("item", product_item_key("_attrs")).drop("_attrs", "_product")
             .where(F.col("item").isNotNull()))
 
 

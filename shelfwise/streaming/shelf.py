@@ -8,13 +8,9 @@ windows in update mode, so late events update their own hour.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions.quantiles import DEFAULT_PERCENTILE
 from shelfwise.operators.popularity import popular_items
@@ -24,8 +20,6 @@ from shelfwise.streaming.aggregates import KeyedAggregate
 from shelfwise.streaming.runner import start_foreach_batch
 
 LATE_LIMIT = "48 hours"
-# A visit's state is dropped once the watermark is this far past its last event.
-VISIT_IDLE_MS = 60 * 60 * 1000
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -96,88 +90,51 @@ class LivePopularity:
         return self.popular.current(spark).drop("batch")
 
 
-VISIT_STATE_SCHEMA = ("customer_id long, store_id long, products array<long>, "
-                      "quantities array<long>, last_event_ms long")
-VISIT_OUTPUT_SCHEMA = ("visit_id long, product_id long, customer_id long, store_id long, "
-                       "quantity long, marker boolean")
-
-
-def _update_visit(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Fold one visit's new events into its holdings; publish all holdings."""
-    (visit_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    held: dict[int, int] = {}
-    customer = store = None
-    last_ms = 0
-    if state.exists:
-        customer, store, products, quantities, last_ms = state.get
-        held = dict(zip(products, quantities))
-    for pdf in batches:
-        counted = pdf[pdf["delta"] != 0]
-        sums = counted.groupby("product_id")["delta"].sum()
-        for product, delta in sums.items():
-            held[int(product)] = held.get(int(product), 0) + int(delta)
-        # Customer and store are the visit's, over all of its events.
-        if pdf["customer_id"].notna().any():
-            seen = int(pdf["customer_id"].max())
-            customer = seen if customer is None else max(customer, seen)
-        if pdf["store_id"].notna().any():
-            seen = int(pdf["store_id"].max())
-            store = seen if store is None else max(store, seen)
-        last_ms = max(last_ms, int(pdf["event_ms"].max()))
-    products = sorted(held)
-    state.update((customer, store, products, [held[p] for p in products], last_ms))
-    state.setTimeoutTimestamp(last_ms + VISIT_IDLE_MS)
-    n = len(products) + 1
-    yield pd.DataFrame({
-        "visit_id": pd.array([visit_id] * n, dtype="Int64"),
-        "product_id": pd.array(products + [None], dtype="Int64"),
-        "customer_id": pd.array([customer] * n, dtype="Int64"),
-        "store_id": pd.array([store] * n, dtype="Int64"),
-        "quantity": pd.array([max(held[p], 0) for p in products] + [None], dtype="Int64"),
-        # The last row only marks the visit as republished.
-        "marker": [False] * (n - 1) + [True],
-    })
+VISIT_SCHEMA = T.StructType([
+    T.StructField("visit_id", T.LongType()), T.StructField("day_start", T.TimestampType()),
+    T.StructField("product_id", T.LongType()), T.StructField("delta", T.LongType()),
+    T.StructField("customer_id", T.LongType()), T.StructField("store_id", T.LongType())])
 
 
 class VisitState:
     """What each visit currently holds (takes minus put-backs, never below 0).
 
-    State per visit lives in the streaming state store and is dropped once
-    the visit has been idle past the watermark; every micro-batch republishes
-    the holdings of the visits it touched.
+    The running sums live in the streaming state store, keyed by visit,
+    product and event day; a day's state is dropped once the watermark
+    passes it, so state stays bounded while late events still count.
+    Events that change no holding (unknown product or action) keep a group
+    without product, which carries the visit's customer and store.  The
+    current view adds up a visit's days and floors at zero.
     """
 
     def __init__(self, target: str):
-        schema = T.StructType.fromDDL(VISIT_OUTPUT_SCHEMA)
-        self.table = VersionedTable(target, schema, ["visit_id"], marker="marker")
+        self.sums = KeyedAggregate(target, VISIT_SCHEMA, ["visit_id", "day_start", "product_id"])
 
     @staticmethod
     def holdings(events: DataFrame) -> DataFrame:
         a = canonical_action()
         counts = F.col("product_id").isNotNull() & a.isin(TAKE, RETURN)
-        # Every event of a visit is passed on (it names the visit's customer
-        # and store); only takes and put-backs of known products change holdings.
-        signed = (distinct_events(events)
-                  .select("visit_id", "product_id", "customer_id", "store_id", "event_time",
-                          F.when(counts & (a == TAKE), 1).when(counts, -1).otherwise(0)
-                          .alias("delta"),
-                          (F.unix_micros("event_time") / 1000).cast("long").alias("event_ms")))
-        return signed.groupBy("visit_id").applyInPandasWithState(
-            _update_visit, VISIT_OUTPUT_SCHEMA, VISIT_STATE_SCHEMA, "update",
-            GroupStateTimeout.EventTimeTimeout)
-
-    def process(self, updates: DataFrame, micro_batch: int) -> None:
-        self.table.write(updates, micro_batch)
+        signed = distinct_events(events).select(
+            "visit_id", "event_time", "customer_id", "store_id",
+            F.when(counts, F.col("product_id")).alias("product_id"),
+            F.when(counts & (a == TAKE), 1).when(counts, -1).otherwise(0).alias("delta"))
+        sums = signed.groupBy("visit_id", F.window("event_time", "1 day"), "product_id").agg(
+            F.sum("delta").cast("bigint").alias("delta"),
+            F.max("customer_id").alias("customer_id"), F.max("store_id").alias("store_id"))
+        return sums.select("visit_id", F.col("window.start").alias("day_start"), "product_id",
+                           "delta", "customer_id", "store_id")
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
-        return start_foreach_batch(self.holdings(events), self.process, checkpoint,
-                                   output_mode="update", available_now=available_now,
-                                   processing_time=processing_time)
+        return self.sums.start(self.holdings(events), checkpoint, available_now, processing_time)
 
     def current(self, spark) -> DataFrame:
-        return (self.table.current(spark).where(F.col("quantity") > 0)
-                .select("visit_id", "product_id", "customer_id", "store_id", "quantity"))
+        rows = self.sums.current(spark)
+        held = (rows.where(F.col("product_id").isNotNull())
+                .groupBy("visit_id", "product_id").agg(F.sum("delta").alias("quantity"))
+                .where(F.col("quantity") > 0))
+        visits = rows.groupBy("visit_id").agg(F.max("customer_id").alias("customer_id"),
+                                              F.max("store_id").alias("store_id"))
+        return held.join(visits, "visit_id").select(
+            "visit_id", "product_id", "customer_id", "store_id",
+            F.col("quantity").cast("bigint").alias("quantity"))

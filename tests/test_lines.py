@@ -6,7 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelfwise.functions.attributes import attribute_map, category_key, product_item_key, typed_attributes
+from shelfwise.functions.attributes import (category_key, parse_distinct_texts, product_item_key,
+                                            typed_attributes, with_attribute_map)
 from shelfwise.functions.lines import message_lines
 from shelfwise.operators.ingest import customer_item_pairs, item_keys, parse_lines, split_messages
 
@@ -88,11 +89,11 @@ def test_attribute_parsing_rules(spark):
         "category=a;category=b;;=x;junk;size=abc;per_unit_cost=n/a;",
         "note=café ☃ long text;category= Dry Cat Food ;brand=B;size=1.0",
     ]
-    df = spark.createDataFrame([(t,) for t in texts], "product string").withColumn(
-        "attributes", attribute_map("product"))
+    df = with_attribute_map(spark.createDataFrame([(t,) for t in texts], "product string"))
     rows = df.select("product", "attributes", *typed_attributes("attributes"),
                      product_item_key("attributes").alias("key"),
-                     category_key("product").alias("cat")).collect()
+                     category_key("attributes").alias("cat")).collect()
+    rows = sorted(rows, key=lambda r: texts.index(r["product"]))
     first, second, third, fourth = rows
     assert first["flavor"] == "Nut & Berry (Light)" and first["size"] == 7.0
     assert first["per_unit_cost"] == Decimal("2.25")
@@ -110,3 +111,11 @@ def test_message_lines_expression_handles_trailing_break(spark):
     got = [r[0] for r in df.select(message_lines("v")).collect()]
     assert got == [["a", "b"], [""]]
     assert df.select(F.size(message_lines("v"))).collect()[0][0] == 2
+
+
+def test_distinct_texts_are_parsed_once_and_joined_back(spark):
+    rows = [(1, "category=a;brand=b;size=1"), (2, "category=a;brand=b;size=1"), (3, None)]
+    df = spark.createDataFrame(rows, "id long, product string")
+    got = {r.id: r.attributes for r in parse_distinct_texts(df).collect()}
+    assert got[1] == got[2] == {"category": "a", "brand": "b", "size": "1"}
+    assert got[3] is None
