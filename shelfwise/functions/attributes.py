@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 # Attribute keys that identify a product; flavor is absent for non-food.
 PRODUCT_KEY_ATTRIBUTES = ("category", "brand", "flavor", "size")
 
@@ -86,7 +88,12 @@ def category_key(attributes) -> Column:
 def parse_distinct_texts(df: DataFrame, product_col: str = "product",
                          out: str = "attributes") -> DataFrame:
     """``df`` with the attribute map of its product text, parsing each
-    distinct text once: distinct texts are far fewer than lines."""
-    texts = with_attribute_map(df.select(F.col(product_col).alias("_text")).distinct(),
-                               "_text", out)
+    distinct text once: distinct texts are far fewer than lines.
+
+    The parsed texts are written out first.  That keeps the optimizer from
+    pushing filters on the attributes back below the distinct (which would
+    parse every line again), and gives the join a measured small side.
+    """
+    texts = materialize(with_attribute_map(
+        df.select(F.col(product_col).alias("_text")).distinct(), "_text", out))
     return (df.join(texts, df[product_col].eqNullSafe(texts["_text"])).drop("_text"))

@@ -14,6 +14,7 @@ the session's shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators.baskets import item_counts
 from shelfwise.operators.ingest import item_keys, split_messages as split_values
@@ -208,8 +209,9 @@ FROM l GROUP BY 1, 2, 3
 def message_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per product key per purchase day, late lines in their own day."""
     stream = read_table_stream(spark, data_dir, "log_messages")
-    return _keyed_stream(spark, "daily-counts", DAILY_COUNTS_SCHEMA, ["day", "item"],
-                         daily_product_counts(stream))
+    counts = _keyed_stream(spark, "daily-counts", DAILY_COUNTS_SCHEMA, ["day", "item"],
+                           daily_product_counts(stream))
+    return counts.where(F.col("item").isNotNull())
 
 
 def hourly_take_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,15 +62,17 @@ WINDOW_COUNTS_SCHEMA = T.StructType([
 def daily_product_counts(messages: DataFrame) -> DataFrame:
     """Valid lines per product key per purchase day (``floor(day_offset)``).
 
-    Days stay open for late lines: the aggregate has no watermark.
+    Days stay open for late lines: the aggregate has no watermark.  Lines
+    naming no product fall in a null-item group that readers drop; filtering
+    them here would let the optimizer push the attribute parse into the
+    filter and run it twice per line.
     """
     parsed = parse_lines(split_messages(messages.select("message_id", "value")))
     valid = parsed.where(F.col("reason").isNull())
     keyed = with_attribute_map(valid, "product", "_attrs").select(
         F.floor("day_offset").cast("bigint").alias("day"),
         product_item_key("_attrs").alias("item"))
-    return (keyed.where(F.col("item").isNotNull())
-            .groupBy("day", "item").agg(F.count(F.lit(1)).alias("purchases")))
+    return keyed.groupBy("day", "item").agg(F.count(F.lit(1)).alias("purchases"))
 
 
 DAILY_COUNTS_SCHEMA = T.StructType([
