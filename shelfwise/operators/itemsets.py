@@ -218,8 +218,8 @@ def local_candidates(bi: DataFrame, min_count: int, chunks: int,
         local = [frozenset(x) for x in pdf["items"]]
         threshold = max(1, math.ceil(min_count * len(local) / n))
         sets = _local_apriori(local, threshold, max_size)
-        return pd.DataFrame({"chunk": [chunk] * len(sets),
-                             "itemset": [sorted(s) for s in sets]})
+        return pd.DataFrame({"chunk": pd.Series([chunk] * len(sets), dtype="int32"),
+                             "itemset": pd.Series([sorted(s) for s in sets], dtype=object)})
 
     schema = T.StructType([T.StructField("chunk", T.IntegerType()),
                            T.StructField("itemset", T.ArrayType(item_type))])
