@@ -85,6 +85,15 @@ FROM occ, t WHERE n > 1 AND support >= min_count
 """
 
 
+def son_product_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same itemsets found the two-pass partitioned way: mine chunks of
+    baskets at a lowered threshold, then recount every candidate exactly."""
+    return product_itemsets(spark, data_dir, method="son")
+
+
+SON_PRODUCT_ITEMSETS_SQL = FREQUENT_PRODUCT_ITEMSETS_SQL
+
+
 def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets capped at two products: ``product_a < product_b``."""
     return pairs_from_itemsets(product_itemsets(spark, data_dir, max_size=2))
