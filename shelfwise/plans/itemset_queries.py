@@ -19,6 +19,7 @@ from shelfwise.operators.itemsets import (
     chunk_count, count_support, frequent_itemsets, grow_candidates, levelwise,
     local_candidates, merge_candidates, with_min_count)
 from shelfwise.operators.recommend import pairs_from_itemsets
+from shelfwise.plans import sql_text
 from shelfwise.plans.inputs import (
     CATEGORY_SUPPORT, FILE_MIN_COUNT, PRODUCT_SUPPORT, product_baskets, purchases)
 from shelfwise.session import materialize
@@ -225,11 +226,30 @@ def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_itemsets(bi, min_support=CATEGORY_SUPPORT, min_size=2)
 
 
+CATEGORY_ITEMSETS_SQL = sql_text.frequent_itemsets(
+    f"""SELECT DISTINCT customer_id AS basket_id,
+               lower(trim({sql_text.attribute('product', 'category')})) AS item
+        FROM purchases WHERE {sql_text.attribute('product', 'category')} IS NOT NULL""",
+    "(SELECT CAST(ceil(0.2 * count(DISTINCT basket_id)) AS BIGINT) FROM bi)")
+
+
 def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text line per frequent itemset: ``11, 42\\t(310)``."""
     return report_lines(product_itemsets(spark, data_dir))
 
 
+ITEMSET_REPORT_LINES_SQL = f"""
+SELECT array_to_string(itemset, ', ') || chr(9) || '(' || CAST(support AS VARCHAR) || ')' AS line
+FROM ({FREQUENT_PRODUCT_ITEMSETS_SQL})
+"""
+
+
 def product_itemset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product and frequent itemset that contains it."""
     return index_rows(product_itemsets(spark, data_dir), "product_id")
+
+
+PRODUCT_ITEMSET_INDEX_SQL = f"""
+SELECT unnest(itemset) AS product_id, itemset, size, support
+FROM ({FREQUENT_PRODUCT_ITEMSETS_SQL})
+"""

@@ -20,6 +20,7 @@ from shelfwise.operators.baskets import item_counts
 from shelfwise.operators.ingest import item_keys, split_messages as split_values
 from shelfwise.operators.popularity import count_threshold, popular_items
 from shelfwise.operators.sequence import dense_positions
+from shelfwise.plans import sql_text
 from shelfwise.plans.inputs import CART_SUGGESTIONS
 from shelfwise.plans.itemset_queries import frequent_product_pairs
 from shelfwise.plans.recommend_queries import CART_RECOMMENDATIONS_SQL
@@ -145,6 +146,31 @@ FROM ({INTERVAL_COUNTS_SQL}) c JOIN a USING (batch_id) WHERE purchases > a.thres
 """
 
 
+# Message lines with one trailing CR dropped and blank lines removed, split
+# into comma fields, with the first failing test of the eight-field record.
+PARSED_MESSAGE_LINES_SQL = r"""
+WITH m AS (SELECT message_id, row_number() OVER (ORDER BY message_id) - 1 AS batch_id,
+                  string_split_regex(regexp_replace(value, '\r?\n$', ''), '\r?\n') AS parts
+           FROM log_messages),
+l0 AS (SELECT message_id, batch_id,
+              CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS line_index,
+              unnest(parts) AS line FROM m),
+l AS (SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS c
+      FROM l0),
+f AS (SELECT *, string_split(c, ',') AS p FROM l WHERE NOT regexp_full_match(c, '\s*')),
+t AS (SELECT *,
+        CASE WHEN regexp_full_match(trim(p[1]), '[0-9]+') THEN TRY_CAST(trim(p[1]) AS BIGINT) END AS f0,
+        TRY_CAST(trim(p[2]) AS DOUBLE) AS f1,
+        CASE WHEN regexp_full_match(trim(p[3]), '[0-9]+') THEN TRY_CAST(trim(p[3]) AS BIGINT) END AS f2,
+        CASE WHEN regexp_full_match(trim(p[5]), '[0-9]+') THEN TRY_CAST(trim(p[5]) AS BIGINT) END AS f4
+      FROM f)
+SELECT *, CASE WHEN len(p) <> 8 THEN 'field_count'
+               WHEN f0 IS NULL OR f2 IS NULL OR f4 IS NULL THEN 'bad_integer'
+               WHEN f1 IS NULL OR NOT isfinite(f1) THEN 'bad_number' END AS reason
+FROM t
+"""
+
+
 def latest_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's newest per-interval count, from the stream's keyed store."""
     return run_popularity_stream(spark, data_dir).latest_counts(spark)
@@ -170,6 +196,18 @@ def product_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ other streams
+PRODUCT_POPULARITY_STREAM_SQL = f"""
+WITH c AS (SELECT batch_id, {sql_text.product_key('p[8]')} AS item, count(*) AS purchases
+           FROM ({PARSED_MESSAGE_LINES_SQL}) WHERE len(p) = 8
+             AND {sql_text.product_key('p[8]')} IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT batch_id, CAST(quantile_disc(purchases, 0.75) AS DOUBLE) AS threshold
+      FROM c GROUP BY 1),
+a AS (SELECT batch_id, lag(threshold) OVER (ORDER BY batch_id) AS threshold FROM t)
+SELECT batch_id, item, purchases, a.threshold FROM c JOIN a USING (batch_id)
+WHERE purchases > a.threshold
+"""
+
+
 def message_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase rows from the topic, as the ingest stream writes them."""
     target = work_path(spark, "ingest")
@@ -179,6 +217,14 @@ def message_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.purchases(spark)
 
 
+MESSAGE_INGEST_STREAM_SQL = f"""
+SELECT message_id, line_index, f0 AS transaction_id, f1 AS day_offset, f2 AS store_id,
+       p[4] AS store_zip, f4 AS customer_id, p[6] AS customer_name, p[7] AS customer_zip,
+       p[8] AS product
+FROM ({PARSED_MESSAGE_LINES_SQL}) WHERE reason IS NULL
+"""
+
+
 def _keyed_stream(spark: SparkSession, name: str, schema, keys, aggregate) -> DataFrame:
     target = work_path(spark, name)
     sink = KeyedAggregate(target, schema, keys)
@@ -214,6 +260,14 @@ def message_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFram
     return counts.where(F.col("item").isNotNull())
 
 
+MESSAGE_DAILY_PRODUCT_COUNTS_SQL = f"""
+SELECT CAST(floor(f1) AS BIGINT) AS day, {sql_text.product_key('p[8]')} AS item,
+       count(*) AS purchases
+FROM ({PARSED_MESSAGE_LINES_SQL})
+WHERE reason IS NULL AND {sql_text.product_key('p[8]')} IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def hourly_take_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takes per store, product and UTC hour, each event once, late ones included."""
     stream = read_table_stream(spark, data_dir, "shelf_events")

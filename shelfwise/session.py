@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete the checkpoint files of its own RDDs once they are
+    # no longer referenced, so iterative jobs do not fill the work folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
