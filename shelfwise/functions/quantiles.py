@@ -36,10 +36,34 @@ def approx_rank(col: str, percentile: float = DEFAULT_PERCENTILE,
     return F.percentile_approx(F.col(col), float(percentile), int(accuracy)).cast("double")
 
 
+# KLL sketch size parameter; rank error falls as k grows (about 1.3% at 200).
+DEFAULT_KLL_K = 200
+
+
+def kll_rank(col: str, percentile: float = DEFAULT_PERCENTILE, k: int = DEFAULT_KLL_K) -> Column:
+    """Percentile of an integer ``col`` from a KLL sketch (aggregate).
+
+    The sketch is a binary value built per partition and merged, so sketches
+    can also be stored (see :func:`kll_sketch`) and merged later across
+    batches with ``kll_merge_agg_bigint``.  Answers are approximate and may
+    vary between runs.
+    """
+    sketch = F.kll_sketch_agg_bigint(F.col(col).cast("bigint"), F.lit(int(k)))
+    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(float(percentile))).cast("double")
+
+
+def kll_sketch(col: str, k: int = DEFAULT_KLL_K) -> Column:
+    """A mergeable KLL sketch of an integer ``col`` as BINARY (aggregate)."""
+    return F.kll_sketch_agg_bigint(F.col(col).cast("bigint"), F.lit(int(k)))
+
+
 def threshold(col: str, percentile: float = DEFAULT_PERCENTILE,
               method: str = "exact", accuracy: int = DEFAULT_ACCURACY) -> Column:
+    """``exact`` nearest rank, ``approx`` quantile summary, or ``kll`` sketch."""
     if method == "exact":
         return nearest_rank(col, percentile)
     if method == "approx":
         return approx_rank(col, percentile, accuracy)
+    if method == "kll":
+        return kll_rank(col, percentile)
     raise ValueError(f"unknown threshold method {method!r}")

@@ -53,6 +53,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .drop("_rec", "_parts", "_clean"))
 
 
+def require_valid(parsed: DataFrame, keys: Sequence[str], line_col: str = "line") -> DataFrame:
+    """Fail-fast mode: raise on the first invalid line instead of setting it aside."""
+    bad = parsed.where(F.col("reason").isNotNull()).select(*keys, line_col, "reason").limit(1).collect()
+    if bad:
+        row = bad[0].asDict()
+        raise ValueError(f"invalid purchase line ({row['reason']}): {row}")
+    return parsed
+
+
 def valid_records(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., <eight record fields>`` for valid lines."""
     return parsed.where(F.col("reason").isNull()).select(*keys, *RECORD_FIELDS)

@@ -27,11 +27,16 @@ def pairs_from_itemsets(itemsets: DataFrame) -> DataFrame:
                       F.get("itemset", 1).alias("product_b"), "support")
 
 
-def also_bought(pairs: DataFrame, item_out: str = "product_id", k: int | None = None) -> DataFrame:
+def also_bought(pairs: DataFrame, item_out: str = "product_id", k: int | None = None,
+                items: DataFrame | None = None) -> DataFrame:
     """``item_out, rank, other, support``: partners ranked by support
-    descending, then partner ascending; the first ``k`` when given."""
+    descending, then partner ascending; the first ``k`` when given, and only
+    for the items of ``items`` (a one-column frame ``item``) when given."""
+    partners = pair_partners(pairs)
+    if items is not None:
+        partners = partners.join(items.select("item"), "item", "left_semi")
     w = Window.partitionBy("item").orderBy(F.col("support").desc(), F.col("other").asc())
-    ranked = pair_partners(pairs).withColumn("rank", F.row_number().over(w))
+    ranked = partners.withColumn("rank", F.row_number().over(w))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked.select(F.col("item").alias(item_out), "rank", "other", "support")
