@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects.  AQE re-plans joins from measured
@@ -89,6 +90,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Iterative jobs (one level of itemset mining after another) call this so a
     lost executor recomputes at most one level, and the plans stay short.
+    The frame is persisted while it is written: a reliable checkpoint runs
+    one job to compute the rows and another to write them, and without the
+    cache the second would compute them again.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
