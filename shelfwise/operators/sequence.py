@@ -23,12 +23,17 @@ from shelfwise.session import materialize
 CARRY_BUCKET_WIDTH = 1 << 16
 
 
-def dense_positions(df: DataFrame, order_col: str, out: str = "position",
+def dense_positions(df: DataFrame, order, out: str = "position",
                     partitions: int | None = None) -> DataFrame:
-    """``df`` with ``out`` = 0-based position of the row in ``order_col`` order."""
+    """``df`` with ``out`` = 0-based position of the row in ``order``.
+
+    ``order`` is a column name or a list of sort columns (``F.desc(...)``
+    and the like); give a total order for deterministic positions.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, F.col(order_col))
+    keys = [F.col(order)] if isinstance(order, str) else list(order)
+    ranged = materialize(df.repartitionByRange(n, *keys)
                          .withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per range partition: its size is bounded by ``n``, so it is
@@ -36,7 +41,7 @@ def dense_positions(df: DataFrame, order_col: str, out: str = "position",
     offsets = F.broadcast(sizes.select(
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset")))
-    local = Window.partitionBy("_part").orderBy(F.col(order_col))
+    local = Window.partitionBy("_part").orderBy(*keys)
     return (ranged.join(offsets, "_part")
             .withColumn(out, (F.col("_offset") + F.row_number().over(local) - 1).cast("bigint"))
             .drop("_part", "_offset"))

@@ -9,11 +9,12 @@ strictly above it.  Day ``d`` is ``floor(day_offset)``, days since
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.baskets import item_buyers, item_counts
 from shelfwise.operators.popularity import count_threshold, popular_after_previous, popular_items
+from shelfwise.operators.sequence import dense_positions
 from shelfwise.plans.inputs import purchases
 from shelfwise.sources.tables import read_table
 
@@ -138,10 +139,9 @@ def popular_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "category", "brand", "flavor")
     rows = (popular.join(product_buyers(spark, data_dir), "product_id")
             .join(catalog, "product_id", "left"))
-    # The popular set is at most a quarter of all products: one small ranking.
-    w = Window.orderBy(F.col("purchases").desc(), F.col("product_id").asc())
-    return rows.select(F.row_number().over(w).cast("int").alias("rank"), "product_id",
-                       "category", "brand", "flavor", "purchases", "buyers")
+    ranked = dense_positions(rows, [F.desc("purchases"), F.asc("product_id")], out="rank")
+    return ranked.select((F.col("rank") + 1).cast("int").alias("rank"), "product_id",
+                         "category", "brand", "flavor", "purchases", "buyers")
 
 
 POPULAR_PRODUCT_DETAILS_SQL = """

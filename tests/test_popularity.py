@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators.popularity import count_threshold, popular_after_previous, popular_items
 from shelfwise.operators.sequence import carry_previous, dense_positions
 
@@ -90,3 +92,10 @@ def test_dense_positions_are_exact(spark):
     df = spark.createDataFrame([(i,) for i in ids], "message_id long")
     got = {r.message_id: r.position for r in dense_positions(df, "message_id", partitions=7).collect()}
     assert got == {m: p for p, m in enumerate(sorted(ids))}
+
+
+def test_dense_positions_with_several_sort_keys(spark):
+    rows = [(1, 5), (2, 9), (3, 5), (4, 1), (5, 9)]
+    df = spark.createDataFrame(rows, "id long, n long")
+    got = {r.id: r.position for r in dense_positions(df, [F.desc("n"), F.asc("id")], partitions=3).collect()}
+    assert got == {2: 0, 5: 1, 1: 2, 3: 3, 4: 4}
