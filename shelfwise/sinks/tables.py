@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch"
+# Micro-batches between snapshots of a keyed store.
+DEFAULT_SNAPSHOT_EVERY = 100
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,14 +61,58 @@ class VersionedTable(BatchTable):
     """
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str],
-                 version: str | None = None, marker: str | None = None):
+                 version: str | None = None, marker: str | None = None,
+                 snapshot_every: int | None = DEFAULT_SNAPSHOT_EVERY):
         super().__init__(path, schema)
         self.keys = list(keys)
         self.version = version
         self.marker = marker
+        self.snapshot_every = snapshot_every
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def write(self, df: DataFrame, batch: int) -> None:
+        """Write batch ``batch``; every ``snapshot_every`` batches, also a snapshot."""
+        super().write(df, batch)
+        if self.snapshot_every and batch > 0 and batch % self.snapshot_every == 0:
+            self.snapshot(df.sparkSession, batch)
+
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _latest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
+        """Newest snapshot taken at a batch below ``before`` (any when None)."""
+        if not path_exists(spark, self.snapshot_root):
+            return None
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.snapshot_root)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        taken = []
+        for status in fs.listStatus(jvm_path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("upto="):
+                if path_exists(spark, f"{status.getPath().toString()}/_SUCCESS"):
+                    taken.append(int(name.split("=", 1)[1]))
+        taken = [t for t in taken if before is None or t < before]
+        return max(taken) if taken else None
+
+    def snapshot(self, spark: SparkSession, upto: int) -> None:
+        """Write the view as of batch ``upto`` so later reads skip older folders.
+
+        Older folders stay in place; readers only stop scanning them.
+        """
+        view = self._resolve(self._rows(spark, upto + 1), keep_markers=False)
+        view.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={int(upto)}")
+
+    def _rows(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """Rows with their batch column: newest snapshot plus later batches."""
+        taken = self._latest_snapshot(spark, before)
         rows = self.read(spark, before)
+        if taken is None:
+            return rows
+        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+        base = spark.read.schema(full).parquet(f"{self.snapshot_root}/upto={taken}")
+        return base.unionByName(rows.where(F.col(BATCH_COL) > F.lit(taken)))
+
+    def _resolve(self, rows: DataFrame, keep_markers: bool) -> DataFrame:
         version = self.version or BATCH_COL
         newest = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).agg(
             F.max(version).alias("_newest"))
@@ -74,11 +120,16 @@ class VersionedTable(BatchTable):
         cond = [rows[k].eqNullSafe(newest[f"_k_{k}"]) for k in self.keys]
         result = (rows.join(newest, cond).where(F.col(version) == F.col("_newest"))
                   .drop("_newest", *[f"_k_{k}" for k in self.keys]))
+        if self.marker and not keep_markers:
+            result = result.where(~F.col(self.marker))
+        return result
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest rows of every key (of batches below ``before`` if given)."""
         columns = [f.name for f in self.schema.fields] + ([] if self.version else [BATCH_COL])
         if self.marker:
-            result = result.where(~F.col(self.marker))
             columns.remove(self.marker)
-        return result.select(*columns)
+        return self._resolve(self._rows(spark, before), keep_markers=False).select(*columns)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],

@@ -98,3 +98,26 @@ def test_latest_value_store_keeps_untouched_keys(spark, scratch):
     store.write(spark.createDataFrame([("a", 1)], schema), 1)
     got = {r.item: r.purchases for r in store.current(spark).collect()}
     assert got == {"a": 1, "b": 2}
+
+
+def test_snapshots_give_the_same_view(spark, scratch):
+    schema = T.StructType([T.StructField("item", T.StringType()),
+                           T.StructField("purchases", T.LongType()),
+                           T.StructField("marker", T.BooleanType())])
+    plain = VersionedTable(os.path.join(scratch, "plain"), schema, ["item"], marker="marker",
+                           snapshot_every=None)
+    snapped = VersionedTable(os.path.join(scratch, "snapped"), schema, ["item"], marker="marker",
+                             snapshot_every=2)
+    batches = [[("a", 1, False), ("b", 1, False)], [("a", 2, False)],
+               [("b", None, True)], [("c", 3, False)], [("a", 5, False), ("b", 7, False)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        plain.write(df, i)
+        snapped.write(df, i)
+        assert sorted(map(tuple, snapped.current(spark).collect())) == \
+            sorted(map(tuple, plain.current(spark).collect()))
+    assert os.path.isdir(os.path.join(scratch, "snapped_snapshots", "upto=4"))
+    got = {r.item: r.purchases for r in snapped.current(spark).collect()}
+    assert got == {"a": 5, "b": 7, "c": 3}
+    earlier = {r.item: r.purchases for r in snapped.current(spark, before=3).collect()}
+    assert earlier == {"a": 2}
