@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.baskets import support_count, support_count_col
+from shelfwise.operators.baskets import basket_items, support_count, support_count_col
 from shelfwise.session import materialize
 
 METHODS = ("levelwise", "fpgrowth", "son")
@@ -313,3 +313,13 @@ def frequent_itemsets(bi: DataFrame, by: Sequence[str] = (), min_count: int | No
     if method == "son":
         return son(bi, min_count, min_support, min_size, max_size)
     return levelwise(bi, by, min_count, min_support, min_size, max_size)
+
+
+def frequent_itemsets_by(df: DataFrame, by: Sequence[str], basket_col: str, item_col: str,
+                         min_count: int | None = None, min_support: float | None = None,
+                         min_size: int = 2, max_size: int | None = None) -> DataFrame:
+    """Frequent itemsets mined separately within each group of ``by`` (a
+    landing file, a store): baskets and supports never span groups, and each
+    group gets its own threshold.  One job for all groups, no driver loop."""
+    bi = basket_items(df, basket_col, item_col, by)
+    return levelwise(bi, by, min_count, min_support, min_size, max_size)

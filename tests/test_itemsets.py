@@ -142,3 +142,13 @@ def test_local_candidates_cover_the_answer(spark):
     bi = _bi(spark, FIXTURE_BASKETS)
     cands = {tuple(r.itemset) for r in merge_candidates(local_candidates(bi, 3, chunks=2)).collect()}
     assert set(FIXTURE_ITEMSETS) <= cands
+
+
+def test_frequent_itemsets_by_group_front_door(spark):
+    from shelfwise.operators.itemsets import frequent_itemsets_by
+
+    rows = [("a", 1, 1), ("a", 1, 2), ("a", 2, 1), ("a", 2, 2), ("b", 3, 1), ("b", 3, 2)]
+    df = spark.createDataFrame(rows, "store string, customer long, product long")
+    got = {(r.store, tuple(r.itemset)): r.support
+           for r in frequent_itemsets_by(df, ["store"], "customer", "product", min_count=2).collect()}
+    assert got == {("a", (1, 2)): 2}

@@ -121,3 +121,23 @@ def test_snapshots_give_the_same_view(spark, scratch):
     assert got == {"a": 5, "b": 7, "c": 3}
     earlier = {r.item: r.purchases for r in snapped.current(spark, before=3).collect()}
     assert earlier == {"a": 2}
+
+
+def test_message_ingest_resumes_without_loss_or_copies(spark, scratch):
+    from shelfwise.streaming.ingest import MessageIngest
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    good = "1,0.5,1001,02134,7,Made Up,00501,category=x;brand=y;size=1"
+    _write(inbox, 0, f"{good}\r\n{good}\r\nbroken line")
+    _write(inbox, 1, f"{good}\n")
+    target, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    job = MessageIngest(target)
+    drain(read_file_stream(spark, inbox), job.process, checkpoint)
+    assert job.purchases(spark).count() == 3
+    assert [r.reason for r in job.quarantined(spark).collect()] == ["field_count"]
+    _write(inbox, 2, good)
+    drain(read_file_stream(spark, inbox), MessageIngest(target).process, checkpoint)
+    rows = job.purchases(spark).collect()
+    assert len(rows) == 4
+    assert len({(r.message_id, r.line_index) for r in rows}) == 4
