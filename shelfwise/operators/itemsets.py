@@ -195,13 +195,21 @@ def _local_apriori(baskets: list[frozenset], threshold: int, max_size: int | Non
     return found
 
 
-def chunk_count(n: int, min_count: int, target_baskets: int = 50000,
-                min_local_threshold: int = 8) -> int:
-    """Chunks for the first pass: small enough for one task's memory, few
-    enough that the lowered threshold stays well above 1."""
+# Baskets per chunk of the first pass: bounds one task's memory.
+CHUNK_BASKETS = 50000
+# Lowest chunk threshold worth mining in memory; below it nearly every subset
+# of a basket is a candidate.
+MIN_LOCAL_THRESHOLD = 2
+
+
+def chunk_count(n: int, min_count: int, target_baskets: int = CHUNK_BASKETS,
+                parallelism: int = 8) -> int:
+    """Chunks for the first pass: never more than ``target_baskets`` baskets
+    in one chunk, and spread over ``parallelism`` tasks while the lowered
+    threshold stays at eight baskets or more."""
     by_size = max(1, math.ceil(n / target_baskets))
-    by_threshold = max(1, min_count // min_local_threshold)
-    return max(1, min(by_size, by_threshold)) if min_count >= min_local_threshold else 1
+    spread = min(parallelism, max(1, min_count // 8))
+    return max(by_size, spread)
 
 
 def local_candidates(bi: DataFrame, min_count: int, chunks: int,
@@ -267,6 +275,10 @@ def son(bi: DataFrame, min_count: int | None = None, min_support: float | None =
         return _empty_result(bi, ())
     scalar = max(scalar, 1)
     chunks = chunks or chunk_count(n, scalar)
+    if math.ceil(scalar / chunks) < MIN_LOCAL_THRESHOLD:
+        # Chunks this small relative to the threshold would make almost every
+        # subset a candidate; the level-wise job gives the same exact answer.
+        return levelwise(bi, (), scalar, None, min_size, max_size)
     cands = materialize(merge_candidates(local_candidates(bi, scalar, chunks, max_size)))
     result = count_support(bi, cands).where(F.col("support") >= scalar)
     result = result.where(F.col("size") >= min_size)
