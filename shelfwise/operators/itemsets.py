@@ -40,6 +40,8 @@ from shelfwise.operators.baskets import basket_items, support_count, support_cou
 from shelfwise.session import materialize
 
 METHODS = ("levelwise", "fpgrowth", "son")
+# Levels between writes of the per-basket occurrence table.
+OCC_CHECKPOINT_EVERY = 2
 
 
 # ---------------------------------------------------------------- thresholds
@@ -55,8 +57,7 @@ def with_min_count(bi: DataFrame, by: Sequence[str], min_count: int | None = Non
         raise ValueError("give exactly one of min_count and min_support")
     if not by:
         if min_count is None:
-            n = bi.select(F.count_distinct("basket_id")).first()[0]
-            min_count = support_count(n, min_support)
+            min_count = support_count(basket_total(bi), min_support)
         return bi, int(min_count)
     if min_count is not None:
         return bi.withColumn("min_count", F.lit(int(min_count)).cast("bigint")), None
@@ -65,6 +66,12 @@ def with_min_count(bi: DataFrame, by: Sequence[str], min_count: int | None = Non
     return bi.join(sizes, list(by)), None
 
 
+def basket_total(bi: DataFrame) -> int:
+    """Number of distinct baskets.  Written as a distinct over the basket key
+    so the optimizer folds it into one aggregate over the source rows."""
+    return bi.select("basket_id").distinct().count()
+
+
 def _frequent(counts: DataFrame, scalar: int | None) -> DataFrame:
     bar = F.lit(scalar) if scalar is not None else F.col("min_count")
     return counts.where(F.col("support") >= bar)
@@ -123,7 +130,11 @@ def levelwise(bi: DataFrame, by: Sequence[str] = (), min_count: int | None = Non
         levels.append(level)
         if max_size is not None and k >= max_size:
             break
-        occ = materialize(ext.join(level.select(*by, "itemset"), by + ["itemset"], "left_semi"))
+        occ = ext.join(level.select(*by, "itemset"), by + ["itemset"], "left_semi")
+        if k % OCC_CHECKPOINT_EVERY == 0:
+            # Written every other level: between writes the occurrences are
+            # rebuilt from the last written ones, so lineage stays short.
+            occ = materialize(occ)
     result = levels[0]
     for more in levels[1:]:
         result = result.unionByName(more)
@@ -149,7 +160,7 @@ def fpgrowth(bi: DataFrame, min_count: int | None = None, min_support: float | N
     from pyspark.ml.fpm import FPGrowth
 
     bi, scalar = with_min_count(bi, (), min_count, min_support)
-    n = bi.select(F.count_distinct("basket_id")).first()[0]
+    n = basket_total(bi)
     if n == 0 or scalar > n:
         return _empty_result(bi, ())
     scalar = max(scalar, 1)
@@ -217,7 +228,7 @@ def local_candidates(bi: DataFrame, min_count: int, chunks: int,
     """First pass of SON: ``chunk, itemset`` frequent within a chunk of
     baskets at threshold ``ceil(min_count * chunk_baskets / all_baskets)``."""
     item_type = bi.schema["item"].dataType
-    n = bi.select(F.count_distinct("basket_id")).first()[0]
+    n = basket_total(bi)
     grouped = (bi.withColumn("chunk", F.pmod(F.xxhash64("basket_id"), F.lit(chunks)).cast("int"))
                .groupBy("chunk", "basket_id").agg(F.collect_list("item").alias("items")))
 
@@ -270,7 +281,7 @@ def son(bi: DataFrame, min_count: int | None = None, min_support: float | None =
         min_size: int = 2, max_size: int | None = None, chunks: int | None = None) -> DataFrame:
     """Two-pass partitioned mining (local candidates, then an exact recount)."""
     bi, scalar = with_min_count(bi, (), min_count, min_support)
-    n = bi.select(F.count_distinct("basket_id")).first()[0]
+    n = basket_total(bi)
     if n == 0 or scalar > n:
         return _empty_result(bi, ())
     scalar = max(scalar, 1)
