@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
 
-# Attribute keys that identify a product; flavor is absent for non-food.
-PRODUCT_KEY_ATTRIBUTES = ("category", "brand", "flavor", "size")
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -25,7 +25,6 @@ RECORD_FIELDS = ["transaction_id", "day_offset", "store_id", "store_zip",
                  "customer_id", "customer_name", "customer_zip", "product"]
 INTEGER_FIELDS = (0, 2, 4)
 NUMBER_FIELD = 1
-TEXT_FIELDS = (3, 5, 6, 7)
 
 
 def _col(c) -> Column:

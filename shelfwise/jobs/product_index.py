@@ -5,7 +5,9 @@ set of two or more held by at least ``ceil(support * baskets)`` baskets, and
 writes one document per product listing every frequent set containing it,
 tagged with the run id.  The output is partitioned by ``run_id`` and a
 rerun replaces its own partition; reading all partitions gives each entry
-once per run.
+once per run.  The itemsets are also written as a text report (one line
+per itemset: items, a tab, the support in parentheses) under
+``<output>_report/run_id=<id>``.
 
     spark-submit shelfwise/jobs/product_index.py --input <purchases.parquet> --output <out> \\
         --support 0.05 --run-id <id>
@@ -19,9 +21,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.baskets import basket_items
-from shelfwise.operators.index import index_documents, item_index
+from shelfwise.operators.index import index_documents, item_index, report_lines
 from shelfwise.operators.itemsets import frequent_itemsets
 from shelfwise.session import build_session, materialize
+from shelfwise.sinks.reports import write_text_report
 from shelfwise.sinks.tables import overwrite_partitions
 
 DEFAULT_SUPPORT = 0.05
@@ -36,6 +39,7 @@ def run(spark: SparkSession, input_path: str, output: str, run_id: str,
     docs = index_documents(index, "product_id")
     overwrite_partitions(index.join(docs, "product_id").withColumn("run_id", F.lit(run_id)),
                          output, ["run_id"])
+    write_text_report(report_lines(itemsets), f"{output.rstrip('/')}_report/run_id={run_id}")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -38,12 +38,6 @@ def normalize_events(events: DataFrame) -> DataFrame:
             .withColumn("is_late", F.col("delay_seconds") >= LATE_AFTER_SECONDS))
 
 
-def take_events(events: DataFrame) -> DataFrame:
-    """Distinct events that are takes of a known product."""
-    return (events.dropDuplicates(["event_id"])
-            .where((canonical_action() == TAKE) & F.col("product_id").isNotNull()))
-
-
 def visit_contents(events: DataFrame) -> DataFrame:
     """What each visit holds: ``visit_id, product_id, customer_id, store_id,
     quantity`` with quantity = takes minus returns, kept when above 0."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.baskets import basket_items
-from shelfwise.operators.ingest import parse_lines, split_messages, valid_records, with_product_key
+from shelfwise.operators.ingest import parse_lines, valid_records, with_product_key
 from shelfwise.sources.tables import read_table
 
 # Share of a customer's baskets an itemset must reach to be frequent.
@@ -40,14 +40,3 @@ def keyed_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     file, customer and product text before the texts are parsed."""
     records = valid_log_records(spark, data_dir).select("file_name", "customer_id", "product")
     return with_product_key(records.distinct())
-
-
-def message_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
-    """``message_id, *keep, line_index, line`` of every topic message."""
-    return split_messages(read_table(spark, data_dir, "log_messages"), keep=keep)
-
-
-def message_records(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
-    """Parsed non-blank message lines, valid and invalid (one trailing CR dropped)."""
-    return parse_lines(message_lines(spark, data_dir, keep))
-

@@ -59,3 +59,5 @@ def test_product_index_run_is_idempotent(spark, scratch, data_root):
     first = spark.read.parquet(out).count()
     product_index.run(spark, purchases, out, "r1")
     assert spark.read.parquet(out).count() == first > 0
+    lines = [r.value for r in spark.read.text(f"{out}_report/run_id=r1").collect()]
+    assert lines and all("\t(" in line and line.endswith(")") for line in lines)
