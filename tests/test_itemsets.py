@@ -152,3 +152,19 @@ def test_frequent_itemsets_by_group_front_door(spark):
     got = {(r.store, tuple(r.itemset)): r.support
            for r in frequent_itemsets_by(df, ["store"], "customer", "product", min_count=2).collect()}
     assert got == {("a", (1, 2)): 2}
+
+
+@pytest.mark.parametrize("method", ["levelwise", "fpgrowth", "son"])
+def test_hot_shopper_and_hot_product(spark, method):
+    # One shopper buys every product many times over (a third of all lines),
+    # and product 1 is on most lines: results equal brute force.
+    rows = [(0, p) for p in range(12) for _ in range(60)]
+    baskets = {0: list(range(12))}
+    for b in range(1, 61):
+        items = [1, b % 12, (b * 5) % 12, (b * 7) % 12]
+        baskets[b] = items
+        rows += [(b, i) for i in items for _ in range(3)]
+    df = spark.createDataFrame(rows, "customer long, product long").repartition(6)
+    bi = basket_items(df, "customer", "product")
+    got = _result(frequent_itemsets(bi, min_count=6, method=method))
+    assert got == brute_force(baskets, 6, min_size=2)
