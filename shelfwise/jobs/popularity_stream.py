@@ -37,10 +37,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name="popularity-stream")
     if args.files:
-        messages = read_file_stream(spark, args.files)
+        messages, order = read_file_stream(spark, args.files), ("message_id",)
     else:
+        # Arrival order across topic partitions: broker time, then partition and offset.
         messages = read_topic(spark, args.servers, args.topic)
-    job = PopularityStream(args.output, args.percentile, args.lag, args.items)
+        order = ("sent_at", "topic_partition", "msg_offset")
+    job = PopularityStream(args.output, args.percentile, args.lag, args.items, order)
     query = job.start(messages, args.checkpoint, available_now=args.trigger == "now",
                       processing_time=None if args.trigger == "now" else args.trigger)
     query.awaitTermination()

@@ -83,9 +83,12 @@ class PopularityStream:
     """Tables and per-micro-batch logic of the popularity stream."""
 
     def __init__(self, target: str, percentile: float = DEFAULT_PERCENTILE, lag: int = 1,
-                 items: str = "first_field"):
+                 items: str = "first_field", order: tuple[str, ...] = ("message_id",)):
+        """``order`` gives the arrival order of messages: the message id for a
+        stored topic copy, (send time, partition, offset) for a live topic."""
         if lag not in (0, 1):
             raise ValueError("lag must be 0 or 1")
+        self.order = list(order)
         self.target = target.rstrip("/")
         self.percentile = percentile
         self.lag = lag
@@ -107,8 +110,9 @@ class PopularityStream:
     def process(self, messages: DataFrame, micro_batch: int) -> None:
         spark = messages.sparkSession
         start, last_id, last_threshold = self._previous_carry(spark, micro_batch)
-        positioned = dense_positions(messages.select("message_id", "value"), "message_id",
-                                     out="local")
+        columns = list(dict.fromkeys(["message_id", "value", *self.order]))
+        positioned = dense_positions(messages.select(*columns),
+                                     [F.col(c) for c in self.order], out="local")
         positioned = positioned.select(
             (F.col("local") + F.lit(start)).alias("batch_id"), "message_id", "value")
         n_messages = positioned.count()
@@ -148,8 +152,10 @@ class PopularityStream:
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
-        """Start the job on a stream of ``message_id, value`` rows."""
-        return start_foreach_batch(messages.select("message_id", "value"), self.process,
+        """Start the job on a stream of ``message_id, value`` rows (plus the
+        ``order`` columns)."""
+        columns = list(dict.fromkeys(["message_id", "value", *self.order]))
+        return start_foreach_batch(messages.select(*columns), self.process,
                                    checkpoint, available_now=available_now,
                                    processing_time=processing_time)
 

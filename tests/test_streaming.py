@@ -141,3 +141,17 @@ def test_message_ingest_resumes_without_loss_or_copies(spark, scratch):
     rows = job.purchases(spark).collect()
     assert len(rows) == 4
     assert len({(r.message_id, r.line_index) for r in rows}) == 4
+
+
+def test_intervals_follow_the_given_arrival_order(spark, scratch):
+    job = PopularityStream(os.path.join(scratch, "out"), lag=0,
+                           order=("sent_at", "topic_partition", "msg_offset"))
+    # Two partitions; message ids group by partition, arrival interleaves them.
+    rows = [(1 << 40, 1, 0, 30, "a,1\r\na,1\r\nb,1"), (0, 0, 0, 10, "c,1"),
+            (1, 0, 1, 40, "d,1"), ((1 << 40) + 1, 1, 1, 20, "e,1")]
+    messages = spark.createDataFrame(rows, "message_id long, topic_partition int, msg_offset long, "
+                                           "sent_seconds long, value string")
+    messages = messages.withColumn("sent_at", messages.sent_seconds.cast("timestamp"))
+    job.process(messages, 0)
+    order = {r.item: r.batch_id for r in job.batch_counts(spark).collect()}
+    assert order == {"c": 0, "e": 1, "a": 2, "b": 2, "d": 3}
