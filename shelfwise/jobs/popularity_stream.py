@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--percentile", type=float, default=0.75)
     parser.add_argument("--lag", type=int, default=1, choices=[0, 1])
     parser.add_argument("--items", default="first_field", choices=["first_field", "product"])
+    parser.add_argument("--interval", default="message", choices=["message", "micro_batch"],
+                        help="one interval per message, or per trigger (processing time)")
     parser.add_argument("--trigger", default="15 seconds",
                         help="processing-time trigger; 'now' drains what is there and stops")
     args = parser.parse_args(argv)
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
         # Arrival order across topic partitions: broker time, then partition and offset.
         messages = read_topic(spark, args.servers, args.topic)
         order = ("sent_at", "topic_partition", "msg_offset")
-    job = PopularityStream(args.output, args.percentile, args.lag, args.items, order)
+    job = PopularityStream(args.output, args.percentile, args.lag, args.items, order,
+                           args.interval)
     query = job.start(messages, args.checkpoint, available_now=args.trigger == "now",
                       processing_time=None if args.trigger == "now" else args.trigger)
     query.awaitTermination()

@@ -83,11 +83,21 @@ class PopularityStream:
     """Tables and per-micro-batch logic of the popularity stream."""
 
     def __init__(self, target: str, percentile: float = DEFAULT_PERCENTILE, lag: int = 1,
-                 items: str = "first_field", order: tuple[str, ...] = ("message_id",)):
+                 items: str = "first_field", order: tuple[str, ...] = ("message_id",),
+                 interval: str = "message"):
         """``order`` gives the arrival order of messages: the message id for a
-        stored topic copy, (send time, partition, offset) for a live topic."""
+        stored topic copy, (send time, partition, offset) for a live topic.
+
+        ``interval="message"`` makes every message its own interval;
+        ``interval="micro_batch"`` makes every micro-batch one interval
+        numbered by Spark's batch id, the processing-time form where counts
+        restart each trigger.
+        """
         if lag not in (0, 1):
             raise ValueError("lag must be 0 or 1")
+        if interval not in ("message", "micro_batch"):
+            raise ValueError("interval must be 'message' or 'micro_batch'")
+        self.interval = interval
         self.order = list(order)
         self.target = target.rstrip("/")
         self.percentile = percentile
@@ -110,12 +120,18 @@ class PopularityStream:
     def process(self, messages: DataFrame, micro_batch: int) -> None:
         spark = messages.sparkSession
         start, last_id, last_threshold = self._previous_carry(spark, micro_batch)
-        columns = list(dict.fromkeys(["message_id", "value", *self.order]))
-        positioned = dense_positions(messages.select(*columns),
-                                     [F.col(c) for c in self.order], out="local")
-        positioned = positioned.select(
-            (F.col("local") + F.lit(start)).alias("batch_id"), "message_id", "value")
-        n_messages = positioned.count()
+        if self.interval == "micro_batch":
+            positioned = messages.select(F.lit(micro_batch).cast("bigint").alias("batch_id"),
+                                         "message_id", "value")
+            n_messages = 1
+            start = micro_batch
+        else:
+            columns = list(dict.fromkeys(["message_id", "value", *self.order]))
+            positioned = dense_positions(messages.select(*columns),
+                                         [F.col(c) for c in self.order], out="local")
+            positioned = positioned.select(
+                (F.col("local") + F.lit(start)).alias("batch_id"), "message_id", "value")
+            n_messages = positioned.count()
         lines = split_messages(positioned, keep=["batch_id"])
         counts = item_counts(self.items(lines), "item", by=["batch_id"])
         self.counts.write(counts, micro_batch)

@@ -155,3 +155,22 @@ def test_intervals_follow_the_given_arrival_order(spark, scratch):
     job.process(messages, 0)
     order = {r.item: r.batch_id for r in job.batch_counts(spark).collect()}
     assert order == {"c": 0, "e": 1, "a": 2, "b": 2, "d": 3}
+
+
+def test_recorded_run_with_one_interval_per_trigger(spark, scratch):
+    # Each message holds 41 lines: item 0 on 14, 1 on 10, 2 on 5, 3 on 8, 4 on 3, 5 on 1.
+    message = _message([14, 10, 5, 8, 3, 1])
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    target, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    index = 0
+    for messages_in_batch in [[3, 3, 3, 3], [2], [3]]:
+        for n in messages_in_batch:
+            for _ in range(n):
+                _write(inbox, index, message)
+                index += 1
+        job = PopularityStream(target, interval="micro_batch")
+        drain(read_file_stream(spark, inbox, files_per_batch=3), job.process, checkpoint)
+    thresholds = {r.batch_id: r.threshold for r in job.batch_thresholds(spark).collect()}
+    assert thresholds == {0: 30.0, 1: 30.0, 2: 30.0, 3: 30.0, 4: 20.0, 5: 30.0}
+    assert _popular(job, spark) == {1: [0], 2: [0], 3: [0], 5: [0, 1, 3]}
