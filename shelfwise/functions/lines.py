@@ -109,8 +109,8 @@ def _loose_bigint(text: Column) -> Column:
 
 
 def customer_item(line) -> Column:
-    """``(customer_id, item)`` keyed the way the original batch job keys
-    baskets: field 4 is the customer, field 0 the item, both integers.
+    """``(customer_id, item)`` for line-level baskets: field 4 is the
+    customer, field 0 the item, both integers.
 
     Null unless the line has at least five comma fields and both parse.
     Extra fields do not matter.

@@ -33,8 +33,8 @@ def split_messages(messages: DataFrame, id_col: str = "message_id",
 def item_keys(lines: DataFrame, line_col: str = "line", blank: str | None = None) -> DataFrame:
     """Lines with ``item`` = text before the first comma.
 
-    Blank lines are dropped, or keyed ``blank`` when given (the original
-    stream keyed them ``"none"``).
+    Blank lines are dropped, or keyed ``blank`` when given (for example
+    ``"none"``, to count blank lines as one item).
     """
     if blank is None:
         return lines.where(~is_blank(line_col)).withColumn("item", item_key(line_col))
@@ -84,8 +84,8 @@ def with_product_key(records: DataFrame, product_col: str = "product",
 
 def customer_item_pairs(lines: DataFrame, keys: Sequence[str] = ("file_name", "line_no"),
                         line_col: str = "line") -> DataFrame:
-    """``keys..., customer_id, item`` keyed as the original batch job keys
-    baskets (field 4 the customer, field 0 the item, both integers)."""
+    """``keys..., customer_id, item`` with field 4 as the customer and
+    field 0 as the item, both integers: the line-level basket keying."""
     pair = customer_item(line_col)
     return (lines.withColumn("_pair", pair).where(F.col("_pair").isNotNull())
             .select(*keys, F.col("_pair.customer_id").alias("customer_id"),

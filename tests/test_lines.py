@@ -73,7 +73,7 @@ def test_item_key_is_untrimmed_first_field(spark):
     assert blanks[5] == "none"
 
 
-def test_customer_item_pairs_follow_original_keying(spark):
+def test_customer_item_pairs_use_fields_four_and_zero(spark):
     lines = [("f", 1, "7,1.5,3,02134,0,Ada Example"), ("f", 2, "07,1.5,3,02134,0"),
              ("f", 3, ""), ("f", 4, "8,2.0,3"), ("f", 5, "x,2.0,3,02134,1"),
              ("f", 6, "9, 2.0,3,02134, 1\r"), ("f", 7, "5,1,2,3,n/a,z")]

@@ -32,7 +32,7 @@ def test_nearest_rank_matches_definition(spark):
         assert got90[g] == t90
 
 
-def test_reference_batch_threshold_is_nearest_rank(spark):
+def test_six_counts_threshold_is_nearest_rank(spark):
     # Counts 3, 9, 15, 24, 30, 42 give 30 (interpolation would give 28.5).
     df = spark.createDataFrame([(i, c) for i, c in enumerate([42, 30, 15, 24, 9, 3])], "item long, n long")
     assert count_threshold(df, "n").collect()[0]["threshold"] == 30.0
@@ -61,7 +61,7 @@ def test_approx_threshold_within_rank_error(spark):
     assert below <= 0.75 * n + 0.01 * n and at_most >= 0.75 * n - 0.01 * n
 
 
-def test_lagged_popularity_reproduces_recorded_batches(spark):
+def test_lagged_popularity_over_six_intervals(spark):
     # Six intervals of counts of items 0..5; interval 4 is smaller.
     full = [42, 30, 15, 24, 9, 3]
     small = [28, 20, 10, 16, 6, 2]

@@ -12,8 +12,8 @@ from shelfwise.sources.logs import read_file_stream
 from shelfwise.streaming.popularity import PopularityStream
 from shelfwise.streaming.runner import drain
 
-# Interval counts of items 0..5 as the recorded demo run shows them; the
-# fifth interval is two thirds of the others.
+# Interval counts of items 0..5 of a six-interval run; the fifth interval
+# is two thirds of the others.
 FULL = [42, 30, 15, 24, 9, 3]
 SMALL = [28, 20, 10, 16, 6, 2]
 
@@ -41,7 +41,7 @@ def _popular(job, spark):
     return {b: sorted(v) for b, v in out.items()}
 
 
-def test_recorded_intervals_across_a_restart(spark, scratch):
+def test_six_intervals_across_a_restart(spark, scratch):
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     for i, counts in enumerate([FULL, FULL, FULL, FULL, SMALL]):
@@ -157,7 +157,7 @@ def test_intervals_follow_the_given_arrival_order(spark, scratch):
     assert order == {"c": 0, "e": 1, "a": 2, "b": 2, "d": 3}
 
 
-def test_recorded_run_with_one_interval_per_trigger(spark, scratch):
+def test_six_triggers_with_one_interval_each(spark, scratch):
     # Each message holds 41 lines: item 0 on 14, 1 on 10, 2 on 5, 3 on 8, 4 on 3, 5 on 1.
     message = _message([14, 10, 5, 8, 3, 1])
     inbox = os.path.join(scratch, "inbox")
