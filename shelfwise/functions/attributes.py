@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
 
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
