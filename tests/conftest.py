@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from shelfwise.session import build_session
+from shelfwise.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +26,13 @@ def data_root() -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="shelfwise-test-")
     session = build_session("local[*]", 8, app_name="shelfwise-tests", extra={
-        "spark.checkpoint.dir": work,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
+    # The work folder named by spark.checkpoint.dir is used when configured;
+    # only an unset one is replaced by a folder of the test run.
+    checkpoint_root(session)
     yield session
     session.stop()
 
