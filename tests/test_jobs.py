@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from shelfwise.jobs import itemset_batch, product_index, purchase_ingest
 
 # Made-up landing lines: three customers buying the same two products in one
@@ -61,3 +63,9 @@ def test_product_index_run_is_idempotent(spark, scratch, data_root):
     assert spark.read.parquet(out).count() == first > 0
     lines = [r.value for r in spark.read.text(f"{out}_report/run_id=r1").collect()]
     assert lines and all("\t(" in line and line.endswith(")") for line in lines)
+
+
+def test_fail_fast_ingest_stops_at_the_header_line(spark, scratch):
+    landing, out = _landing(scratch), os.path.join(scratch, "out")
+    with pytest.raises(ValueError, match="bad_integer"):
+        purchase_ingest.run(spark, landing, out, fail_fast=True)
