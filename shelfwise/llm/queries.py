@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, decontaminate, langid, pii, secret_scan, simhash, warc
+from shelfwise.llm import chat, decontaminate, langid, neighbours, pii, secret_scan, simhash, warc
 from shelfwise.llm.spans import span_text
 from shelfwise.session import work_path
 from shelfwise.sources.tables import read_table
@@ -84,3 +84,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"), warc.header_field("WARC-Type").alias("record_type"),
         F.regexp_extract(warc.header_field("WARC-Refers-To"), r"(-?\d+)>$", 1)
         .cast(records.schema["page_id"].dataType).alias("refers_to"))
+
+
+# Every row whose id this divides is a query of ``nearest_embeddings``.
+QUERY_STEP = 20
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    asked = rows.where(F.col("vec_id") % QUERY_STEP == 0).select(F.col("vec_id").alias("query_id"))
+    return neighbours.search(neighbours.build(rows), asked, 20)
