@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, decontaminate, langid, neighbours, pii, secret_scan, simhash, warc
+from shelfwise.llm import (chat, decontaminate, langid, neighbours, passages, pii, secret_scan,
+                           simhash, warc)
 from shelfwise.llm.spans import span_text
 from shelfwise.session import work_path
 from shelfwise.sources.tables import read_table
@@ -95,3 +96,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings")
     asked = rows.where(F.col("vec_id") % QUERY_STEP == 0).select(F.col("vec_id").alias("query_id"))
     return neighbours.search(neighbours.build(rows), asked, 20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the passages they share with others, as word positions."""
+    found = passages.shared_passages(read_table(spark, data_dir, "documents"))
+    words = F.aggregate("passages", F.lit(0), lambda n, p: n + p.end - p.start).cast("bigint")
+    return found.select("doc_id", "copy_of", "group_id", "match_id", words.alias("n_shared_words"), F.array_join(
+        F.transform("passages", lambda p: F.concat_ws("-", p.start, p.end)), ",").alias("passages"))
