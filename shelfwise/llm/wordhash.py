@@ -46,7 +46,7 @@ class Words:
                          ).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=8)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
