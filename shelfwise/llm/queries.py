@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chat, decontaminate, langid, neighbours, passages, pii, secret_scan,
-                           simhash, warc)
+from shelfwise.llm import (chat, decontaminate, langid, neighbours, passages, pieces, pii,
+                           secret_scan, simhash, warc)
 from shelfwise.llm.spans import span_text
 from shelfwise.session import work_path
 from shelfwise.sources.tables import read_table
@@ -104,3 +104,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.aggregate("passages", F.lit(0), lambda n, p: n + p.end - p.start).cast("bigint")
     return found.select("doc_id", "copy_of", "group_id", "match_id", words.alias("n_shared_words"), F.array_join(
         F.transform("passages", lambda p: F.concat_ws("-", p.start, p.end)), ",").alias("passages"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("was"))
+    vocabulary = pieces.load_vocabulary()
+    encoded = pieces.encode(docs, vocabulary).withColumn("pieces", F.col("ids"))
+    return pieces.decode(encoded, vocabulary).select(
+        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces",
+        (F.xxhash64("text") == F.col("was")).alias("decodes"))
