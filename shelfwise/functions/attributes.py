@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.lines import decimal_text
 from shelfwise.session import materialize
 
 
@@ -50,13 +51,15 @@ def typed_attributes(attributes) -> list[Column]:
     """category, brand, flavor, size DOUBLE and per_unit_cost DECIMAL(10,2)
     from an attribute map; absent or unparsable values are null."""
     m = _col(attributes)
-    cost = F.try_element_at(m, F.lit("per_unit_cost")).try_cast("decimal(38,10)")
+    cost = decimal_text(F.try_element_at(m, F.lit("per_unit_cost")))
+    size = decimal_text(F.try_element_at(m, F.lit("size")))
     return [
         F.try_element_at(m, F.lit("category")).alias("category"),
         F.try_element_at(m, F.lit("brand")).alias("brand"),
         F.try_element_at(m, F.lit("flavor")).alias("flavor"),
-        F.try_element_at(m, F.lit("size")).try_cast("double").alias("size"),
-        F.round(cost, 2).cast("decimal(10,2)").alias("per_unit_cost"),
+        size.try_cast("double").alias("size"),
+        # The cast rounds half up, once; a price too large for the type is null.
+        cost.try_cast("decimal(10,2)").alias("per_unit_cost"),
     ]
 
 

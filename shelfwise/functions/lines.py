@@ -67,13 +67,21 @@ def fields(line) -> Column:
 
 def _digits_bigint(text: Column) -> Column:
     trimmed = F.trim(text)
-    return F.when(F.regexp_like(trimmed, F.lit(r"^[0-9]+$")),
+    return F.when(F.regexp_like(trimmed, F.lit(r"^[0-9]+\z")),
                   trimmed.try_cast("bigint"))
 
 
+def decimal_text(text: Column) -> Column:
+    """The trimmed text if it is a plain decimal number, with or without an
+    exponent; null for anything else a cast would take, such as ``1.5d``."""
+    trimmed = F.trim(text)
+    return F.when(F.regexp_like(trimmed, F.lit(
+        r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")), trimmed)
+
+
 def _finite_double(text: Column) -> Column:
-    value = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = decimal_text(text).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_record(parts) -> Column:
@@ -105,7 +113,7 @@ def parse_record(parts) -> Column:
 def _loose_bigint(text: Column) -> Column:
     """Base-10 integer after trimming spaces and one trailing CR."""
     cleaned = F.trim(drop_trailing_cr(F.trim(text)))
-    return F.when(F.regexp_like(cleaned, F.lit(r"^[+-]?[0-9]+$")), cleaned.try_cast("bigint"))
+    return F.when(F.regexp_like(cleaned, F.lit(r"^[+-]?[0-9]+\z")), cleaned.try_cast("bigint"))
 
 
 def customer_item(line) -> Column:

@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name="popularity-stream")
     if args.files:
-        messages, order = read_file_stream(spark, args.files), ("message_id",)
+        messages, order = read_file_stream(spark, args.files), None
     else:
         # Arrival order across topic partitions: broker time, then partition and offset.
         messages = read_topic(spark, args.servers, args.topic)

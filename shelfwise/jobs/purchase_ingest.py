@@ -3,8 +3,7 @@
 Valid eight-field lines become typed rows under ``<output>/purchases``;
 every other non-blank line goes to ``<output>/quarantine`` with its file
 name, line number and reason.  Both tables are partitioned by landing file
-and written with dynamic partition overwrite, so reloading a file replaces
-its rows instead of adding copies.
+and reloading a file replaces all its rows in both, also when it has none left.
 
     spark-submit shelfwise/jobs/purchase_ingest.py --input <landing> --output <lake>
 """
@@ -17,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from shelfwise.operators.ingest import parse_lines, quarantine, require_valid, valid_records
 from shelfwise.session import build_session, materialize
-from shelfwise.sinks.tables import overwrite_partitions
+from shelfwise.sinks.tables import replace_partitions
 from shelfwise.sources.logs import read_lines
 
 
@@ -26,10 +25,11 @@ def run(spark: SparkSession, input_path: str, output: str, fail_fast: bool = Fal
     parsed = materialize(parse_lines(read_lines(spark, input_path)))
     if fail_fast:
         require_valid(parsed, ["file_name", "line_no"])
-    overwrite_partitions(valid_records(parsed, ["file_name", "line_no"]),
-                         f"{output}/purchases", ["file_name"])
-    overwrite_partitions(quarantine(parsed, ["file_name", "line_no"]),
-                         f"{output}/quarantine", ["file_name"])
+    files = parsed.select("file_name").distinct()
+    replace_partitions(valid_records(parsed, ["file_name", "line_no"]),
+                       f"{output}/purchases", "file_name", files)
+    replace_partitions(quarantine(parsed, ["file_name", "line_no"]),
+                       f"{output}/quarantine", "file_name", files)
 
 
 def main(argv: list[str] | None = None) -> None:

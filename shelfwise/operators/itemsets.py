@@ -28,8 +28,8 @@ Inputs are basket-item rows ``(by..., basket_id, item)``, distinct; see
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -94,7 +94,8 @@ def levelwise(bi: DataFrame, by: Sequence[str] = (), min_count: int | None = Non
     """All itemsets with ``min_size <= size <= max_size`` (no cap when None)
     and support at or above the threshold, found level by level."""
     by = list(by)
-    bi, scalar = with_min_count(bi, by, min_count, min_support)
+    # Written once: thresholds, item counts and frequent items all read it.
+    bi, scalar = with_min_count(materialize(bi), by, min_count, min_support)
     carry = [] if scalar is not None else ["min_count"]
     if scalar is not None and scalar < 1:
         scalar = 1
@@ -185,24 +186,23 @@ def _local_apriori(baskets: list[frozenset], threshold: int, max_size: int | Non
     for b in baskets:
         for item in b:
             counts[item] = counts.get(item, 0) + 1
-    level = {frozenset([i]) for i, c in counts.items() if c >= threshold}
-    found = list(level)
+    frequent = {i for i, c in counts.items() if c >= threshold}
+    found = [(i,) for i in frequent]
+    # Each basket keeps the frequent sets it holds and extends only those.
+    kept = [sorted(frequent.intersection(b)) for b in baskets]
+    held = [[(i,) for i in items] for items in kept]
     k = 1
-    while level and (max_size is None or k < max_size):
+    while any(held) and (max_size is None or k < max_size):
         k += 1
-        items = sorted({i for s in level for i in s})
-        keep = set(items)
         tally: dict = {}
-        for b in baskets:
-            have = sorted(keep.intersection(b))
-            if len(have) < k:
-                continue
-            for combo in combinations(have, k):
-                fs = frozenset(combo)
-                if all(fs - {x} in level for x in combo):
-                    tally[fs] = tally.get(fs, 0) + 1
+        for items, sets in zip(kept, held):
+            for s in sets:
+                for item in items[bisect_right(items, s[-1]):]:
+                    tally[s + (item,)] = tally.get(s + (item,), 0) + 1
         level = {s for s, c in tally.items() if c >= threshold}
         found.extend(level)
+        held = [[s + (item,) for s in sets for item in items[bisect_right(items, s[-1]):]
+                 if s + (item,) in level] for items, sets in zip(kept, held)]
     return found
 
 
@@ -280,17 +280,18 @@ def count_support(bi: DataFrame, candidates: DataFrame, by: Sequence[str] = ())
 def son(bi: DataFrame, min_count: int | None = None, min_support: float | None = None,
         min_size: int = 2, max_size: int | None = None, chunks: int | None = None) -> DataFrame:
     """Two-pass partitioned mining (local candidates, then an exact recount)."""
+    bi = materialize(bi)
     bi, scalar = with_min_count(bi, (), min_count, min_support)
     n = basket_total(bi)
     if n == 0 or scalar > n:
         return _empty_result(bi, ())
     scalar = max(scalar, 1)
     chunks = chunks or chunk_count(n, scalar)
-    if math.ceil(scalar / chunks) < MIN_LOCAL_THRESHOLD:
-        # Chunks this small relative to the threshold would make almost every
-        # subset a candidate; the level-wise job gives the same exact answer.
-        return levelwise(bi, (), scalar, None, min_size, max_size)
-    cands = materialize(merge_candidates(local_candidates(bi, scalar, chunks, max_size)))
+    if chunks > 1 and math.ceil(scalar / chunks) < MIN_LOCAL_THRESHOLD:
+        raise ValueError(f"{scalar} of {n} baskets is too low a support for {chunks} chunks: nearly every "
+                         "subset of a basket would be a candidate; use fewer chunks or another method")
+    cands = materialize(merge_candidates(local_candidates(bi, scalar, chunks, max_size))
+                        .where(F.size("itemset") >= min_size))
     result = count_support(bi, cands).where(F.col("support") >= scalar)
     result = result.where(F.col("size") >= min_size)
     if max_size is not None:

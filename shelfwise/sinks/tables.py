@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import materialize
+
 BATCH_COL = "batch"
 # Micro-batches between snapshots of a keyed store.
 DEFAULT_SNAPSHOT_EVERY = 100
@@ -51,6 +53,24 @@ class BatchTable:
             df = df.where(F.col(BATCH_COL) < F.lit(int(before)))
         return df
 
+    def read_batch(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The rows of one batch, from its folder alone."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
+
+    def read_after(self, spark: SparkSession, batch: int, before: int | None = None) -> DataFrame:
+        """Rows of batches above ``batch`` (and < ``before``), with the
+        ``batch`` column; folders of earlier batches are not opened."""
+        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(jvm_path)] if fs.exists(jvm_path) else []
+        numbers = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COL}=")]
+        paths = [f"{self.path}/{BATCH_COL}={n}" for n in sorted(numbers)
+                 if n > batch and (before is None or n < before)]
+        if not paths:
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).option("basePath", self.path).parquet(*paths)
+
 
 class VersionedTable(BatchTable):
     """Keyed store: per key, the rows of the highest ``version`` win.
@@ -97,22 +117,21 @@ class VersionedTable(BatchTable):
     def snapshot(self, spark: SparkSession, upto: int) -> None:
         """Write the view as of batch ``upto`` so later reads skip older folders.
 
-        Older folders stay in place; readers only stop scanning them.
+        Older folders stay in place; readers only stop scanning them.  Only
+        older snapshots are read, so a retried batch can replace its own.
         """
-        view = self._resolve(self._rows(spark, upto + 1), keep_markers=False)
+        view = self._resolve(self._rows(spark, upto + 1, self._latest_snapshot(spark, upto)))
         view.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={int(upto)}")
 
-    def _rows(self, spark: SparkSession, before: int | None) -> DataFrame:
-        """Rows with their batch column: newest snapshot plus later batches."""
-        taken = self._latest_snapshot(spark, before)
-        rows = self.read(spark, before)
+    def _rows(self, spark: SparkSession, before: int | None, taken: int | None) -> DataFrame:
+        """Rows with their batch column: snapshot ``taken`` plus later batches."""
         if taken is None:
-            return rows
+            return self.read(spark, before)
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
         base = spark.read.schema(full).parquet(f"{self.snapshot_root}/upto={taken}")
-        return base.unionByName(rows.where(F.col(BATCH_COL) > F.lit(taken)))
+        return base.unionByName(self.read_after(spark, taken, before))
 
-    def _resolve(self, rows: DataFrame, keep_markers: bool) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
         version = self.version or BATCH_COL
         newest = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).agg(
             F.max(version).alias("_newest"))
@@ -120,7 +139,7 @@ class VersionedTable(BatchTable):
         cond = [rows[k].eqNullSafe(newest[f"_k_{k}"]) for k in self.keys]
         result = (rows.join(newest, cond).where(F.col(version) == F.col("_newest"))
                   .drop("_newest", *[f"_k_{k}" for k in self.keys]))
-        if self.marker and not keep_markers:
+        if self.marker:
             result = result.where(~F.col(self.marker))
         return result
 
@@ -129,7 +148,8 @@ class VersionedTable(BatchTable):
         columns = [f.name for f in self.schema.fields] + ([] if self.version else [BATCH_COL])
         if self.marker:
             columns.remove(self.marker)
-        return self._resolve(self._rows(spark, before), keep_markers=False).select(*columns)
+        rows = self._rows(spark, before, self._latest_snapshot(spark, before))
+        return self._resolve(rows).select(*columns)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
@@ -138,3 +158,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     same run or file replaces its rows instead of adding copies)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: DataFrame) -> None:
+    """Write ``df`` as the new content of every partition named in ``values``.
+
+    ``values`` lists, in its column ``column``, all partitions that the run
+    covers.  One that gets no rows now but has some from an earlier run ends
+    up empty, so a corrected input leaves nothing behind.
+    """
+    spark = df.sparkSession
+    df = materialize(df)
+    kept = (spark.read.schema(df.schema).parquet(path).select(column).distinct()
+            if path_exists(spark, path) else df.select(column).limit(0))
+    stale = (kept.join(values.select(column), column, "left_semi")
+             .join(df.select(column), column, "left_anti").collect())
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for row in stale:
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={escape(str(row[0]))}")
+    overwrite_partitions(df, path, [column])

@@ -83,10 +83,11 @@ class PopularityStream:
     """Tables and per-micro-batch logic of the popularity stream."""
 
     def __init__(self, target: str, percentile: float = DEFAULT_PERCENTILE, lag: int = 1,
-                 items: str = "first_field", order: tuple[str, ...] = ("message_id",),
+                 items: str = "first_field", order: tuple[str, ...] | None = None,
                  interval: str = "message"):
-        """``order`` gives the arrival order of messages: the message id for a
-        stored topic copy, (send time, partition, offset) for a live topic.
+        """``order`` gives the arrival order of messages: (send time, partition,
+        offset) for a live topic.  By default it is (send time, file) for
+        messages with a ``file_name``, and the message id for others.
 
         ``interval="message"`` makes every message its own interval;
         ``interval="micro_batch"`` makes every micro-batch one interval
@@ -98,7 +99,7 @@ class PopularityStream:
         if interval not in ("message", "micro_batch"):
             raise ValueError("interval must be 'message' or 'micro_batch'")
         self.interval = interval
-        self.order = list(order)
+        self.order = order
         self.target = target.rstrip("/")
         self.percentile = percentile
         self.lag = lag
@@ -112,8 +113,11 @@ class PopularityStream:
 
     def _previous_carry(self, spark, micro_batch: int):
         path = f"{self.carry.path}/batch={micro_batch - 1}"
-        if micro_batch == 0 or not path_exists(spark, path):
+        if micro_batch == 0:
             return 0, None, None
+        if not path_exists(spark, path):
+            raise RuntimeError(f"{path} is missing; without it the last threshold and the number of "
+                               "the next interval are lost")
         row = spark.read.schema(CARRY_SCHEMA).parquet(path).first()
         return row["next_position"], row["last_batch_id"], row["last_threshold"]
 
@@ -126,16 +130,18 @@ class PopularityStream:
             n_messages = 1
             start = micro_batch
         else:
-            columns = list(dict.fromkeys(["message_id", "value", *self.order]))
+            order = self.order or (("sent_at", "file_name") if "file_name" in messages.columns
+                                   else ("message_id",))
+            columns = list(dict.fromkeys(["message_id", "value", *order]))
             positioned = dense_positions(messages.select(*columns),
-                                         [F.col(c) for c in self.order], out="local")
+                                         [F.col(c) for c in order], out="local")
             positioned = positioned.select(
                 (F.col("local") + F.lit(start)).alias("batch_id"), "message_id", "value")
             n_messages = positioned.count()
         lines = split_messages(positioned, keep=["batch_id"])
         counts = item_counts(self.items(lines), "item", by=["batch_id"])
         self.counts.write(counts, micro_batch)
-        counts = self.counts.read(spark).where(F.col("batch") == micro_batch).drop("batch")
+        counts = self.counts.read_batch(spark, micro_batch)
 
         latest = counts.groupBy("item").agg(
             F.max_by("purchases", "batch_id").alias("purchases"),
@@ -144,7 +150,7 @@ class PopularityStream:
 
         bars = count_threshold(counts, "purchases", ["batch_id"], self.percentile)
         self.thresholds.write(bars, micro_batch)
-        bars = self.thresholds.read(spark).where(F.col("batch") == micro_batch).drop("batch")
+        bars = self.thresholds.read_batch(spark, micro_batch)
 
         if self.lag == 0:
             applied = bars.select("batch_id", "threshold")

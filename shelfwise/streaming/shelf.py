@@ -68,7 +68,7 @@ class LivePopularity:
     def process(self, updates: DataFrame, micro_batch: int) -> None:
         spark = updates.sparkSession
         self.counts.process(updates, micro_batch)
-        touched = self.counts.table.read(spark).where(F.col("batch") == micro_batch).select(
+        touched = self.counts.table.read_batch(spark, micro_batch).select(
             "hour_start").distinct()
         current = self.counts.current(spark).join(touched, "hour_start", "left_semi")
         popular = popular_items(current, "takes", by=["hour_start"], percentile=self.percentile)

@@ -119,3 +119,20 @@ def test_distinct_texts_are_parsed_once_and_joined_back(spark):
     got = {r.id: r.attributes for r in parse_distinct_texts(df).collect()}
     assert got[1] == got[2] == {"category": "a", "brand": "b", "size": "1"}
     assert got[3] is None
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    from shelfwise.functions.attributes import typed_attributes, with_attribute_map
+    from shelfwise.functions.lines import fields, parse_record
+
+    line = "{},{},3,01234,5,Ann,98765,category=x"
+    bad = [("1\r", "2.5"), ("1", "1.5d"), ("1", "0x1p3"), ("1", "NaN"), ("1", "2\r")]
+    rows = spark.createDataFrame([(line.format(*b),) for b in bad + [("1", " 2.5e0")]], "line string")
+    reasons = [r[0] for r in rows.select(parse_record(fields("line"))["reason"]).collect()]
+    assert all(reasons[:-1]) and reasons[-1] is None
+    texts = [("size=NaN;per_unit_cost=123456789012",), ("size=7d;per_unit_cost=1.00499999999999",),
+             ("size=7.5;per_unit_cost=2.345",)]
+    typed = with_attribute_map(spark.createDataFrame(texts, "product string")).select(
+        *typed_attributes("attributes")).collect()
+    assert [(r.size, r.per_unit_cost and str(r.per_unit_cost)) for r in typed] == [
+        (None, None), (None, "1.00"), (7.5, "2.35")]

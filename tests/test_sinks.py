@@ -77,3 +77,24 @@ def test_kll_threshold_is_an_observed_value_near_the_rank(spark):
     df = spark.range(1, 5001).select(F.col("id").alias("n"))
     t = df.select(threshold("n", 0.75, method="kll")).first()[0]
     assert t == int(t) and abs(t - 3750) <= 0.03 * 5000
+
+
+def test_retried_snapshot_batch_keeps_the_view(spark, scratch):
+    from shelfwise.sinks.tables import VersionedTable
+
+    rows = lambda n: spark.createDataFrame([(1, n), (n + 10, n)], "key long, value long")
+    table = VersionedTable(os.path.join(scratch, "keyed"), rows(0).schema, ["key"], snapshot_every=2)
+    for batch in (0, 1, 2, 2, 2, 3):
+        table.write(rows(batch), batch)
+    assert sorted((r.key, r.value) for r in table.current(spark).collect()) == [
+        (1, 3), (10, 0), (11, 1), (12, 2), (13, 3)]
+
+
+def test_replaced_partitions_may_end_up_empty(spark, scratch):
+    from shelfwise.sinks.tables import replace_partitions
+
+    path = os.path.join(scratch, "files")
+    rows = spark.createDataFrame([(1, "a/x=1"), (2, "b"), (3, "c")], "n long, file string")
+    replace_partitions(rows, path, "file", rows)
+    replace_partitions(rows.where("n = 2"), path, "file", rows.where("n < 3"))
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [2, 3]
