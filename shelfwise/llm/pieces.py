@@ -24,11 +24,11 @@ from shelfwise.llm.wordhash import _powers, groups, mix
 
 SPACE = 0x20
 _MARK = "▁"
-GROUP = 4 << 20
+GROUP = 1 << 20
 _FILTER = 22
 _LOW = np.uint64((1 << _FILTER) - 1)
 WORDS = 16_000     # words in a lattice
-KNOWN = 1_000_000  # words remembered between groups of texts
+KNOWN = 250_000    # words remembered between groups of texts
 
 
 @dataclass

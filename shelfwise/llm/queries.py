@@ -107,10 +107,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document, and whether they decode to its text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("was"))
+    """Encode every document as pieces, decode it, and compare.
+
+    One row per document: the number and a hash of its piece ids, and whether
+    they decode to its text (null for a null text).
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = pieces.load_vocabulary()
-    encoded = pieces.encode(docs, vocabulary).withColumn("pieces", F.col("ids"))
-    return pieces.decode(encoded, vocabulary).select(
-        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces",
-        (F.xxhash64("text") == F.col("was")).alias("decodes"))
+    encoded = pieces.encode(docs.withColumn("was", F.xxhash64("text")), vocabulary).select(
+        "doc_id", "was", F.size("ids").cast("bigint").alias("n_pieces"),
+        F.xxhash64("ids").alias("pieces_hash"), "ids")
+    same = F.when(F.col("text").isNotNull(), F.xxhash64("text") == F.col("was"))
+    return pieces.decode(encoded, vocabulary).select("doc_id", "n_pieces", "pieces_hash", same.alias("decodes"))
