@@ -112,7 +112,7 @@ def _freeze(languages: list[str], lang, size, run, n) -> Model:
         chance[i] = np.where(counts[i] > 0, counts[i] / whole, escape * chance[i])
     bits = -np.log2(chance)
     bits[:, 0] = 0
-    return Model(languages, symbol, step, bits.reshape(-1, len(languages)))
+    return Model(languages, symbol, step, bits.reshape(-1, bits.shape[2]) if languages else bits)
 
 
 def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
