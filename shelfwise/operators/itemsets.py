@@ -5,11 +5,11 @@ Three methods give the same exact answer:
 
 ``levelwise`` (default)
     Apriori as one DataFrame job per level.  Level 1 counts baskets per
-    item.  Level k+1 extends each basket's frequent k-sets by the basket's
-    larger frequent items (an equi-join on the basket key), counts the
-    extensions with a partial aggregate and keeps those at or above the
-    threshold.  Only frequent sets are carried to the next level, and each
-    level is written to the shared work folder to cut lineage.  Group keys
+    item.  Every frequent k-set found in a basket carries the basket's larger
+    items that may extend it, so level k+1 explodes them without a join on
+    the basket, counts the extensions with a partial aggregate and keeps those
+    at or above the threshold.  Only sets that can still grow are carried on,
+    and each level is written to the shared work folder to cut lineage.  Group keys
     (``by``: a file, a store) ride along in every join and grouping key, so
     many independent minings run as one job without a driver loop, each
     with its own threshold.
@@ -88,6 +88,13 @@ def _empty_result(bi: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 # ---------------------------------------------------------------- levelwise
+def _extended(occ: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each basket's sets, grown by each item of ``rest``; the larger ones stay."""
+    return (occ.select(*keep, "itemset", "rest", F.posexplode("rest").alias("at", "item"))
+            .select(*keep, F.concat("itemset", F.array("item")).alias("itemset"),
+                    F.expr("slice(rest, at + 2, size(rest))").alias("rest")))
+
+
 def levelwise(bi: DataFrame, by: Sequence[str] = (), min_count: int | None = None,
               min_support: float | None = None, min_size: int = 1,
               max_size: int | None = None) -> DataFrame:
@@ -102,36 +109,33 @@ def levelwise(bi: DataFrame, by: Sequence[str] = (), min_count: int | None = Non
 
     level = materialize(_frequent(
         bi.groupBy(*by, "item", *carry).agg(F.count(F.lit(1)).cast("bigint").alias("support")),
-        scalar))
-    # Reused by every level, so written once instead of recomputed from the scan.
-    frequent_items = materialize(bi.join(level.select(*by, "item"), by + ["item"], "left_semi"))
-    levels = [level.select(*by, F.array("item").alias("itemset"), "support")]
-    occ = frequent_items.select(*by, "basket_id", *carry, F.array("item").alias("itemset"),
-                                F.col("item").alias("last"))
+        scalar).select(*by, F.array("item").alias("itemset"), "support"))
+    levels = [level]
+    if max_size is None or max_size > 1:
+        items = bi.join(level.select(*by, F.get("itemset", 0).alias("item")), by + ["item"], "left_semi")
+        occ = (items.groupBy(*by, "basket_id", *carry).agg(F.sort_array(F.collect_list("item")).alias("rest"))
+               .select(*by, *carry, F.array().cast(level.schema["itemset"].dataType).alias("itemset"), "rest"))
+        # Spread out, as the sets of a wide basket multiply from here on.
+        occ = materialize(_extended(occ, by + carry).where(F.size("rest") > 0).hint("rebalance"))
     k = 1
-    while max_size is None or k < max_size:
-        if level.isEmpty():
-            break
-        # Items that occur in some frequent k-set are the only useful extensions.
-        if k == 1:
-            useful = level.select(*by, "item")
-        else:
-            useful = level.select(*by, F.explode("itemset").alias("item"))
-        ext_items = (frequent_items.join(useful.distinct(), by + ["item"], "left_semi")
-                     .select(*by, "basket_id", F.col("item").alias("next")))
-        ext = (occ.join(ext_items, by + ["basket_id"])
-               .where(F.col("next") > F.col("last"))
-               .select(*by, "basket_id", *carry,
-                       F.concat("itemset", F.array("next")).alias("itemset"),
-                       F.col("next").alias("last")))
+    while (max_size is None or k < max_size) and not level.isEmpty():
+        ext = _extended(occ, by + carry)
         counted = ext.groupBy(*by, "itemset", *carry).agg(
             F.count(F.lit(1)).cast("bigint").alias("support"))
         level = materialize(_frequent(counted, scalar).select(*by, "itemset", "support"))
         k += 1
         levels.append(level)
-        if max_size is not None and k >= max_size:
-            break
-        occ = ext.join(level.select(*by, "itemset"), by + ["itemset"], "left_semi")
+        # A set can grow only by items that were frequent with its first k - 1.
+        last = F.element_at("itemset", -1)
+        growth = (level.groupBy(*by, F.slice("itemset", 1, k - 1).alias("head"))
+                  .agg(F.sort_array(F.collect_list(last)).alias("tails"))
+                  .select(*by, "head", "tails", F.posexplode("tails").alias("at", "tail"))
+                  .where(F.col("at") + 1 < F.size("tails"))
+                  .select(*by, F.concat("head", F.array("tail")).alias("itemset"),
+                          F.expr("slice(tails, at + 2, size(tails))").alias("next")))
+        occ = (ext.join(growth, by + ["itemset"])
+               .select(*by, *carry, "itemset", F.array_intersect("rest", "next").alias("rest"))
+               .where(F.size("rest") > 0))
         if k % OCC_CHECKPOINT_EVERY == 0:
             # Written every other level: between writes the occurrences are
             # rebuilt from the last written ones, so lineage stays short.
