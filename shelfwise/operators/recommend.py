@@ -67,3 +67,24 @@ def cart_holdings(carts: DataFrame, key_col: str = "cart_id", items_col: str = "
     """Distinct non-null items of each cart (``key_col, item``)."""
     return (carts.select(key_col, F.explode_outer(items_col).alias("item"))
             .where(F.col("item").isNotNull()).distinct())
+
+
+def association_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
+    """``antecedent, consequent, support, confidence, lift``: for each itemset
+    of two or more, one rule per item, which the others suggest.
+
+    ``itemsets`` holds all frequent sets, single items included, and
+    ``baskets`` is the number they were counted over.
+    """
+    rules = itemsets.where(F.col("size") > 1).select(
+        "itemset", "support", F.explode("itemset").alias("consequent"))
+    rules = rules.select(F.filter("itemset", lambda x: x != F.col("consequent")).alias("antecedent"),
+                         "consequent", "support")
+    given = itemsets.select(F.col("itemset").alias("antecedent"), F.col("support").alias("given"))
+    alone = itemsets.where(F.col("size") == 1).select(
+        F.get("itemset", 0).alias("consequent"), F.col("support").alias("alone"))
+    # Products of whole numbers, so both rules of a pair get exactly one lift.
+    lift = F.col("support") * F.lit(baskets) / (F.col("given") * F.col("alone"))
+    return rules.join(given, "antecedent").join(alone, "consequent").select(
+        "antecedent", "consequent", "support",
+        (F.col("support") / F.col("given")).alias("confidence"), lift.alias("lift"))

@@ -16,9 +16,9 @@ from shelfwise.functions.attributes import category_key, parse_distinct_texts
 from shelfwise.operators.baskets import baskets, basket_items, support_count_table
 from shelfwise.operators.index import index_rows, report_lines
 from shelfwise.operators.itemsets import (
-    chunk_count, count_support, frequent_itemsets, grow_candidates, levelwise,
+    basket_total, chunk_count, count_support, frequent_itemsets, grow_candidates, levelwise,
     local_candidates, merge_candidates, with_min_count)
-from shelfwise.operators.recommend import pairs_from_itemsets
+from shelfwise.operators.recommend import association_rules, pairs_from_itemsets
 from shelfwise.plans import sql_text
 from shelfwise.plans.inputs import (
     CATEGORY_SUPPORT, FILE_MIN_COUNT, PRODUCT_SUPPORT, product_baskets, purchases)
@@ -253,3 +253,21 @@ PRODUCT_ITEMSET_INDEX_SQL = f"""
 SELECT unnest(itemset) AS product_id, itemset, size, support
 FROM ({FREQUENT_PRODUCT_ITEMSETS_SQL})
 """
+
+
+def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules "who bought these also buys that" with confidence and lift."""
+    bi = materialize(product_baskets(spark, data_dir))
+    itemsets = materialize(frequent_itemsets(bi, min_support=PRODUCT_SUPPORT, min_size=1))
+    return association_rules(itemsets, basket_total(bi))
+
+
+PRODUCT_ASSOCIATION_RULES_SQL = f"""
+WITH s AS ({FREQUENT_PRODUCT_ITEMSETS_SQL.replace("WHERE n > 1 AND support", "WHERE support")}),
+b AS (SELECT count(DISTINCT customer_id) AS n FROM purchases WHERE product_id IS NOT NULL),
+r AS (SELECT itemset, support, unnest(itemset) AS consequent FROM s WHERE size > 1),
+p AS (SELECT list_filter(itemset, lambda x: x <> consequent) AS antecedent, consequent, support FROM r)
+SELECT p.antecedent, p.consequent, p.support, p.support / a.support AS confidence,
+       p.support / a.support / (c.support / b.n) AS lift
+FROM p JOIN s a ON a.itemset = p.antecedent JOIN s c ON c.itemset = [p.consequent], b
+"""

@@ -33,7 +33,7 @@ from shelfwise.streaming.carts import CartSuggestions
 from shelfwise.streaming.ingest import MessageIngest
 from shelfwise.streaming.popularity import PopularityStream
 from shelfwise.streaming.runner import drain
-from shelfwise.streaming.shelf import HOURLY_SCHEMA, LivePopularity, VisitState, hourly_takes
+from shelfwise.streaming.shelf import HOURLY_SCHEMA, LivePopularity, VisitBills, VisitState, hourly_takes
 
 POPULAR_PERCENTILE = 0.75
 
@@ -326,6 +326,23 @@ FROM q JOIN v USING (visit_id) WHERE quantity > 0
 """
 
 
+def visit_billing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each visit owes for products taken off the shelf and not put back."""
+    target = work_path(spark, "visit-bills")
+    job = VisitBills(target, read_table(spark, data_dir, "products"))
+    query = job.start(read_table_stream(spark, data_dir, "shelf_events"), f"{target}/_checkpoint")
+    query.awaitTermination()
+    return job.current(spark)
+
+
+VISIT_BILLING_STREAM_SQL = f"""
+SELECT visit_id, sum(quantity) AS units,
+       CAST(coalesce(sum(quantity * per_unit_cost), 0) AS DECIMAL(18, 2)) AS amount,
+       sum(CASE WHEN per_unit_cost IS NULL THEN quantity ELSE 0 END) AS unpriced_units
+FROM ({VISIT_CART_STATE_STREAM_SQL}) LEFT JOIN products USING (product_id) GROUP BY visit_id
+"""
+
+
 def cart_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five suggestions per arriving cart, from frequent pairs of the history."""
     target = work_path(spark, "cart-suggestions")

@@ -138,3 +138,48 @@ class VisitState:
         return held.join(visits, "visit_id").select(
             "visit_id", "product_id", "customer_id", "store_id",
             F.col("quantity").cast("bigint").alias("quantity"))
+
+
+BILL_SCHEMA = T.StructType([
+    T.StructField("visit_id", T.LongType()), T.StructField("units", T.LongType()),
+    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("unpriced_units", T.LongType()),
+    T.StructField("marker", T.BooleanType())])
+
+
+class VisitBills:
+    """What each visit owes for the products it holds.
+
+    Every micro-batch bills the visits it touched anew, from all they hold
+    now, and each bill replaces the visit's earlier one.  A retried batch
+    writes the same bills, so nothing is charged twice.  Products without a
+    price are counted but add nothing to the amount.
+    """
+
+    def __init__(self, target: str, products: DataFrame):
+        self.target = target.rstrip("/")
+        self.prices = products.select("product_id", "per_unit_cost")
+        self.visits = VisitState(f"{self.target}/visits")
+        self.bills = VersionedTable(f"{self.target}/bills", BILL_SCHEMA, ["visit_id"], marker="marker")
+
+    def process(self, updates: DataFrame, micro_batch: int) -> None:
+        spark = updates.sparkSession
+        self.visits.sums.process(updates, micro_batch)
+        touched = self.visits.sums.table.read_batch(spark, micro_batch).select("visit_id").distinct()
+        held = self.visits.current(spark).join(touched, "visit_id", "left_semi").join(
+            self.prices, "product_id", "left")
+        bills = held.groupBy("visit_id").agg(
+            F.sum("quantity").alias("units"),
+            F.coalesce(F.sum(F.col("quantity") * F.col("per_unit_cost")), F.lit(0)).alias("amount"),
+            F.sum(F.when(F.col("per_unit_cost").isNull(), F.col("quantity")).otherwise(0)).alias("unpriced_units"))
+        # A marker per visit, so that one that put everything back loses its bill.
+        self.bills.write(bills.withColumn("marker", F.lit(False)).unionByName(
+            touched.withColumn("marker", F.lit(True)), allowMissingColumns=True), micro_batch)
+
+    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True,
+              processing_time: str | None = None):
+        return start_foreach_batch(VisitState.holdings(events), self.process, checkpoint,
+                                   output_mode="update", available_now=available_now,
+                                   processing_time=processing_time)
+
+    def current(self, spark) -> DataFrame:
+        return self.bills.current(spark).drop("batch")
