@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.baskets import basket_items
@@ -25,20 +25,26 @@ from shelfwise.operators.index import index_documents, item_index, report_lines
 from shelfwise.operators.itemsets import frequent_itemsets
 from shelfwise.session import build_session, materialize
 from shelfwise.sinks.reports import write_text_report
-from shelfwise.sinks.tables import overwrite_partitions
+from shelfwise.sinks.tables import replace_partitions
 
 DEFAULT_SUPPORT = 0.05
 
 
 def run(spark: SparkSession, input_path: str, output: str, run_id: str,
         support: float = DEFAULT_SUPPORT, method: str = "levelwise") -> None:
-    purchases = spark.read.parquet(input_path)
+    publish(spark.read.parquet(input_path), output, run_id, support, method)
+
+
+def publish(purchases: DataFrame, output: str, run_id: str, support: float = DEFAULT_SUPPORT,
+            method: str = "levelwise") -> None:
+    """Mine the purchases and write the index and report of this run."""
     bi = basket_items(purchases, "customer_id", "product_id")
     itemsets = materialize(frequent_itemsets(bi, min_support=support, min_size=2, method=method))
-    index = item_index(itemsets, "product_id")
+    index = materialize(item_index(itemsets, "product_id"))
     docs = index_documents(index, "product_id")
-    overwrite_partitions(index.join(docs, "product_id").withColumn("run_id", F.lit(run_id)),
-                         output, ["run_id"])
+    this_run = purchases.sparkSession.createDataFrame([(run_id,)], "run_id string")
+    replace_partitions(index.join(docs, "product_id").withColumn("run_id", F.lit(run_id)),
+                       output, "run_id", this_run)
     write_text_report(report_lines(itemsets), f"{output.rstrip('/')}_report/run_id={run_id}")
 
 

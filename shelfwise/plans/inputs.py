@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.baskets import basket_items
-from shelfwise.operators.ingest import parse_lines, valid_records, with_product_key
+from shelfwise.operators.ingest import parse_lines, valid_records
 from shelfwise.sources.tables import read_table
 
 # Share of a customer's baskets an itemset must reach to be frequent.
@@ -32,11 +32,3 @@ def valid_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid eight-field records of the landing-file lines."""
     lines = read_table(spark, data_dir, "log_lines")
     return valid_records(parse_lines(lines), ["file_name", "line_no"])
-
-
-def keyed_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_name, customer_id, item`` of valid landing-file records, where
-    item is the ``category|brand|flavor|size`` key; one row per distinct
-    file, customer and product text before the texts are parsed."""
-    records = valid_log_records(spark, data_dir).select("file_name", "customer_id", "product")
-    return with_product_key(records.distinct())

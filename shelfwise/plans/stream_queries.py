@@ -83,15 +83,12 @@ FROM ({INTERVAL_COUNTS_SQL}) GROUP BY batch_id
 
 
 # ------------------------------------------------------------ interval views
-def message_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``batch_id, message_id, value``: messages numbered in id order."""
-    messages = read_table(spark, data_dir, "log_messages").select("message_id", "value")
-    return dense_positions(messages, "message_id", out="batch_id")
-
-
 def interval_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = split_values(message_intervals(spark, data_dir), keep=["batch_id"])
-    return item_counts(item_keys(lines), "item", by=["batch_id"])
+    """Items per message, with the message's place in id order as ``batch_id``.
+    Only the ids are sorted, never the bodies."""
+    messages = read_table(spark, data_dir, "log_messages").select("message_id", "value")
+    counts = item_counts(item_keys(split_values(messages)), "item", by=["message_id"])
+    return counts.join(dense_positions(messages.select("message_id"), "message_id", out="batch_id"), "message_id")
 
 
 def message_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
