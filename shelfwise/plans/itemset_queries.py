@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.attributes import category_key, parse_distinct_texts
+from shelfwise.jobs import product_index
 from shelfwise.operators.baskets import baskets, basket_items, support_count_table
-from shelfwise.operators.index import index_rows, report_lines
+from shelfwise.operators.index import index_rows
 from shelfwise.operators.itemsets import (
     basket_total, chunk_count, count_support, frequent_itemsets, grow_candidates, levelwise,
     local_candidates, merge_candidates, with_min_count)
@@ -22,7 +23,7 @@ from shelfwise.operators.recommend import association_rules, pairs_from_itemsets
 from shelfwise.plans import sql_text
 from shelfwise.plans.inputs import (
     CATEGORY_SUPPORT, FILE_MIN_COUNT, PRODUCT_SUPPORT, product_baskets, purchases)
-from shelfwise.session import materialize
+from shelfwise.session import materialize, work_path
 from shelfwise.sources.tables import read_table
 
 # Mining method of the whole-history product queries.
@@ -235,7 +236,9 @@ CATEGORY_ITEMSETS_SQL = sql_text.frequent_itemsets(
 
 def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text line per frequent itemset: ``11, 42\\t(310)``."""
-    return report_lines(product_itemsets(spark, data_dir))
+    output = work_path(spark, "product-index")
+    product_index.publish(purchases(spark, data_dir), output, "latest", PRODUCT_SUPPORT)
+    return spark.read.text(f"{output}_report/run_id=latest").select(F.col("value").alias("line"))
 
 
 ITEMSET_REPORT_LINES_SQL = f"""
