@@ -23,8 +23,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, empty or without letters."""
-    found = langid.identify(docs, langid.train(docs))
+    """Drop texts that are null, empty or without letters.
+
+    When no text says its language, there is none to learn, and every text
+    with a letter stays.
+    """
+    model = langid.train(docs)
+    if not model.languages:
+        return docs.where(langid.has_letter("text"))
+    found = langid.identify(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == langid.UNKNOWN))
 
 

@@ -148,6 +148,11 @@ def _predict(shared):
     return run
 
 
+def has_letter(text: str):
+    """Whether a text has any letter; null for a null text."""
+    return F.col(text).cast("string").rlike(r"\p{L}")
+
+
 def identify(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Predict the language of every text from its text alone.
 
@@ -159,7 +164,7 @@ def identify(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str =
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("key"), F.col(text).cast("string").alias("text"))
-    rows = rows.withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
+    rows = rows.withColumn("text", F.when(has_letter("text"), F.col("text")))
     schema = f"key {id_type}, lang_pred string, score double, bits_per_byte double"
     if not model.languages:
         known = rows.selectExpr("key", "cast(null as string) lang_pred", "0D score", "0D bits_per_byte")
