@@ -16,10 +16,19 @@ from shelfwise.llm.storage import stored
 from shelfwise.sources.tables import read_table
 
 
+# Names a row of a stage, as ids can be missing or repeated.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, written so that it never changes."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the listed ids.  The list is short next to the texts, and
-    written first so that Spark knows how short."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """Numbered ``docs`` less the listed rows, and less the numbers.  The list
+    is short next to the texts, and written first so that Spark knows how short."""
+    return docs.join(stored(dropped.select(ROW), "dropped"), ROW, "left_anti").drop(ROW)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,18 +40,26 @@ def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     model = langid.train(docs)
     if not model.languages:
         return docs.where(langid.has_letter("text"))
-    found = langid.identify(docs, model)
+    docs = _numbered(docs)
+    found = langid.identify(docs, model, doc_id=ROW)
     return _without(docs, found.where(F.col("lang_pred") == langid.UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    One without an id stays only when no other of its group has one.
+    """
+    docs = _numbered(docs)
+    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("rank"), "text")
+    found = simhash.near_duplicates(ranked, doc_id="rank")
+    return _without(docs, found.where(f"rank.{ROW} != component_id.{ROW}").select(f"rank.{ROW}"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more comes from benchmark items."""
-    found = decontaminate.contamination(docs, read_table(spark, data_dir, "benchmark"))
+    docs = _numbered(docs)
+    found = decontaminate.contamination(docs, read_table(spark, data_dir, "benchmark"), doc_id=ROW)
     return _without(docs, found.where("contaminated"))
 
 

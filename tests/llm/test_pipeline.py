@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -11,3 +13,24 @@ def test_texts_stay_when_no_language_is_known(spark):
     kept = corpus_pipeline.in_a_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
+
+
+def prose(seed, n=80):
+    rng = random.Random(seed)
+    return " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+
+
+def test_rows_are_dropped_by_themselves(spark, scratch):
+    """Missing and repeated ids neither save a row nor condemn another."""
+    rows = [(None, prose(1)), (7, prose(1)), (7, prose(1)), (8, prose(2)), (8, "12 %"), (None, "34 %"),
+            (None, prose(3)), (None, prose(3)), (9, prose(4)), (9, prose(5)), (None, prose(4) + " more")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    kept = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    order = lambda rows: sorted(rows, key=str)
+    assert kept(corpus_pipeline.in_a_language(spark, docs, "")) == order(r for r in rows if "%" not in r[1])
+    unique = docs.where("text not like '%more' and text not like '%\\%'")
+    assert kept(corpus_pipeline.one_of_each_group(spark, unique, "")) == order(
+        [(7, prose(1)), (8, prose(2)), (None, prose(3)), (9, prose(4)), (9, prose(5))])
+    spark.createDataFrame([(1, prose(4))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert kept(corpus_pipeline.without_benchmarks(spark, docs, scratch)) == order(
+        r for r in rows if not r[1].startswith(prose(4)))
