@@ -26,8 +26,8 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     Of the pages with equal payloads of at least ``revisit_bytes`` bytes the
     one with the smallest id becomes a ``response`` and the others ``revisit``
     it; every shorter payload is a response.  A null payload is empty, a null
-    url leaves its field out, and line breaks in a url are percent-encoded.
-    Ids must be unique.
+    url or id leaves its field out, and line breaks in a url are percent-encoded.
+    A repeated row is a record each time, of the same type.
     """
     payload = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
@@ -38,12 +38,16 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     # and the pages need not be shuffled to find theirs.
     repeated = stored(rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"), "repeated")
-    rows = rows.join(repeated, "digest", "left").withColumn(
-        "first", F.coalesce("first", "page_id"))
-    rows.where("page_id = first").select("digest", "payload").write.parquet(f"{path}/payloads")
+    # Several rows can have the smallest id, or none can have an id at all.
+    several = (rows.join(repeated, "digest").where(F.col("page_id").eqNullSafe(F.col("first")))
+               .select("digest", "payload").dropDuplicates(["digest"]))
+    (rows.join(repeated, "digest", "left_anti").select("digest", "payload").unionByName(several)
+     .write.parquet(f"{path}/payloads"))
+    rows = rows.join(repeated.withColumn("again", F.lit(True)), "digest", "left")
 
     size = F.octet_length("payload")
-    revisit = (F.col("page_id") != F.col("first")) & (size >= revisit_bytes)
+    revisit = (F.col("again").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+               & (size >= revisit_bytes))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     size, F.lit("\r\n\r\n"))
     length = F.octet_length(http) + F.when(revisit, 0).otherwise(size)
@@ -51,7 +55,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))),
+        F.coalesce(field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))), F.lit("")),
         field("WARC-Date", F.lit(NO_DATE)),
         F.coalesce(field("WARC-Target-URI", F.col("url")), F.lit("")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),

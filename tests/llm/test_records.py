@@ -56,6 +56,21 @@ def test_archive_stores_payloads_once(spark):
     assert head.startswith("WARC/1.1\r\n") and rest[size:] == "\r\n\r\n" and rest[:size].endswith("short")
 
 
+def test_archive_keeps_pages_without_id_and_repeated_pages(spark):
+    page = "é" * 60
+    pages = [(None, "a", "alone"), (1, "b", page), (1, "b", page), (None, "c", page), (None, "d", "x" * 200),
+             (None, "e", "x" * 200), (2, "f", "once"), (2, "f", "once"), (2, "f", "once")]
+    path = work_path(spark, "test-archive")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    assert spark.read.parquet(f"{path}/payloads").count() == 4
+    records = warc.read_archive(spark, path).withColumn("type", warc.header_field("WARC-Type")).collect()
+    assert sorted(((r.page_id, r.payload.decode()) for r in records), key=str) == sorted(
+        ((i, h) for i, _, h in pages), key=str)
+    assert all(("WARC-Record-ID" in r.header) == (r.page_id is not None) for r in records)
+    (again,) = [r for r in records if r.type == "revisit"]
+    assert again.page_id is None and "WARC-Refers-To: <urn:page:1>" in again.header
+
+
 def test_search_finds_nearly_all_neighbours(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 16))
