@@ -129,7 +129,7 @@ def _extend(batches):
                             hit[j + shift - run:j + shift] = True
                             found.add(item["item"])
                         run = 0
-            out.append({"row": row["row"], "n_hit": int(hit.sum()), "items": sorted(found)})
+            out.append({"row": row["row"], "n_hit": int(hit.sum()), "items": sorted(found - {None})})
         yield pa.RecordBatch.from_pylist(out, pa.schema([
             ("row", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
 
@@ -143,12 +143,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     inside a run of 13 words that an item has too, or inside a whole shorter
     item), ``items`` (ids of those items as sorted strings) and
     ``contaminated`` (at least a twentieth of the words are hit).  A null or
-    empty text has no words and is clean; an item without words or id matches
-    nothing; repeated rows each get their own result.  Other columns are
-    ignored.
+    empty text has no words and is clean; an item without words matches nothing;
+    one without an id hits words but is not listed; repeated rows each get their
+    own result.  Other columns are ignored.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("key"),
-                             F.col(item_text).cast("string").alias("text")).dropna().distinct()
+                             F.col(item_text).cast("string").alias("text")).dropna(subset=["text"]).distinct()
     items = stored(items.mapInArrow(
         _scan(None, None), f"key string, n_words bigint, words string, prints {_PRINTS}")
         .where("n_words > 0").withColumn("item_row", F.monotonically_increasing_id()), "items")

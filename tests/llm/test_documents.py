@@ -96,6 +96,15 @@ def test_contamination_equals_brute_force(spark, docs):
     assert clean.where("n_hit > 0 or contaminated").count() == 0
 
 
+def test_benchmark_items_without_id_contaminate(spark):
+    text = " ".join(prose(9, 40))
+    docs = spark.createDataFrame([(1, text), (2, " ".join(prose(10, 40)))], "doc_id long, text string")
+    items = spark.createDataFrame([(None, text), (None, None), (5, " ".join(text.split()[:20]))],
+                                  "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in decontaminate.contamination(docs, items).collect()}
+    assert got == {1: (40, ["5"], True), 2: (0, [], False)}
+
+
 def test_shared_passages_are_found(docs):
     got = {r.doc_id: r for r in passages.shared_passages(docs).collect()}
     assert got[1].copy_of == 0 and got[1].group_id == 0 and got[2].group_id == 0
