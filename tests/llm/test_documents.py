@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -105,6 +106,13 @@ def test_benchmark_items_without_id_contaminate(spark):
     assert got == {1: (40, ["5"], True), 2: (0, [], False)}
 
 
+def test_similar_passages_rarely_miss_each_other():
+    """Each hash function agrees with a chance equal to the similarity."""
+    n, p = passages.HASHES, passages.SIMILARITY
+    missed = sum(math.comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(passages.ENOUGH))
+    assert missed < 0.002
+
+
 def test_shared_passages_are_found(docs):
     got = {r.doc_id: r for r in passages.shared_passages(docs).collect()}
     assert got[1].copy_of == 0 and got[1].group_id == 0 and got[2].group_id == 0
