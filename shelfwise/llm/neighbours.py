@@ -3,9 +3,10 @@
 A node of the graph is a distinct vector and links to the nodes with the
 largest inner products found so far.  The first links come from comparing
 vectors within random cells; then every node introduces its neighbours to each
-other, so links improve through neighbours of neighbours.  A query walks the
-graph greedily: the best nodes met so far show their neighbours, and the best
-of all are kept.  Vectors are packed to half precision for the graph; results
+other, so links improve through neighbours of neighbours, until hardly any
+link changes.  A query walks the graph greedily: the best nodes met so far show
+their neighbours, and the best of all are kept, until all of these have been
+asked.  Vectors are packed to half precision for the graph; results
 are scored on the originals in double precision.
 """
 
@@ -21,13 +22,12 @@ from pyspark.sql import functions as F
 from shelfwise.llm.storage import stored
 
 LINKS = 32       # links of a node
-REVERSE = 16     # nodes linking to it that a node introduces as well
+REVERSE = 16     # nodes linking to it that a node introduces besides its own links
 CELLS = 10       # ways of dividing the vectors into cells
 CELL = 4096      # vectors compared with each other in one cell
 ANCHORS = 4096   # vectors that cells form around, at most
-DESCENTS = 1     # rounds of introductions
+SETTLED = 0.001  # share of links that still change when introductions end
 BEAM = 64        # nodes a query keeps
-HOPS = 2         # times it asks them for neighbours
 
 _LISTS = "id bigint, near array<bigint>, score array<float>"
 
@@ -157,8 +157,11 @@ def build(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding")
     lists = (cells.groupBy("cell", F.pmod(F.xxhash64("id", "cell"), "parts").alias("part"))
              .applyInArrow(_compare, _LISTS))
     graph = _merged(lists)
-    for _ in range(DESCENTS if each > 1 else 0):
-        graph = _merged(_descend(nodes, graph).unionByName(graph))
+    changed = n * LINKS if each > 1 else 0
+    while changed > SETTLED * n * LINKS:
+        before, graph = graph, _merged(_descend(nodes, graph).unionByName(graph))
+        changed = graph.join(before.select("id", F.col("near").alias("old")), "id").agg(
+            F.sum(F.size(F.array_except("near", "old")))).first()[0]
     return Index(nodes, graph, copies)
 
 
@@ -167,10 +170,9 @@ def _descend(nodes: DataFrame, graph: DataFrame) -> DataFrame:
     links = graph.select("id", F.explode(F.arrays_zip("near", "score")).alias("to")).select(
         "id", F.col("to.near").alias("near"), F.col("to.score").alias("score"))
     order = Window.partitionBy("near").orderBy(F.desc("score"), "id")
-    links = links.withColumn("n", F.row_number().over(order)).where(F.col("n") <= REVERSE)
-    pairs = links.select(F.explode(F.array(
-        F.struct(F.col("id").alias("centre"), F.col("near").alias("id")),
-        F.struct(F.col("near").alias("centre"), F.col("id").alias("id")))).alias("p")).select("p.*").distinct()
+    back = links.withColumn("n", F.row_number().over(order)).where(F.col("n") <= REVERSE)
+    pairs = links.select(F.col("id").alias("centre"), F.col("near").alias("id")).union(
+        back.select("near", "id")).distinct()
     worst = graph.select("id", F.when(F.size("near") < LINKS, float("-inf")).otherwise(
         F.array_min("score")).alias("worst"))
     known = nodes.select("id", "vec").join(worst, "id")
@@ -193,7 +195,7 @@ def _advance(batches):
             asked = {*row["asked"], *row["ask"]}
             near = ids[best].tolist()
             out.append({"query": row["query"], "vec": row["vec"], "near": near, "score": score[best].tolist(),
-                        "asked": [i for i in near if i in asked], "ask": [i for i in near if i not in asked]})
+                        "asked": [*asked], "ask": [i for i in near if i not in asked]})
         yield pa.RecordBatch.from_pylist(out, _WALK)
 
 
@@ -217,7 +219,7 @@ def search(index: Index, queries: DataFrame, k: int) -> DataFrame:
     walk = stored(starts.join(index.nodes.select("id", "vec"), "id").join(index.graph, "id").select(
         F.col("id").alias("query"), "vec", "near", "score", F.expr("array(id)").alias("asked"),
         F.col("near").alias("ask")), "walk")
-    for _ in range(HOPS):
+    while not walk.where("size(ask) > 0").isEmpty():
         met = (walk.select("query", F.explode("ask").alias("id")).join(index.graph.select("id", "near"), "id")
                .select("query", F.explode("near").alias("id")).where("id != query").distinct()
                .join(index.nodes.select("id", "vec"), "id")

@@ -90,3 +90,15 @@ def test_search_finds_nearly_all_neighbours(spark):
     assert found.keys() == best.keys()
     assert np.mean([len({*found[i]} & {*best[i]}) / 10 for i in best]) >= 0.9
     assert neighbours.search(neighbours.build(table.limit(0)), queries, 10).count() == 0
+
+
+def test_every_node_introduces_all_its_links(spark):
+    """Also its link to a node that many others are closer to."""
+    hub, other, far = 100, 101, 102
+    vectors = {i: [0.5, 0.0] for i in range(20)} | {hub: [1.0, 0.0], other: [0.9, 0.1], far: [0.1, 0.0]}
+    nodes = spark.createDataFrame([(i, bytearray(np.array(v, np.float16).tobytes())) for i, v in vectors.items()],
+                                  "id long, vec binary")
+    links = [(i, [hub], [0.5]) for i in range(20)] + [(hub, [], []), (other, [], []), (far, [hub, other], [0.1, 0.09])]
+    graph = spark.createDataFrame(links, "id long, near array<long>, score array<float>")
+    met = {(r.id, i) for r in neighbours._descend(nodes, graph).collect() for i in r.near}
+    assert {(hub, other), (other, hub)} <= met
