@@ -165,7 +165,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: DataFrame)
 
     ``values`` lists, in its column ``column``, all partitions that the run
     covers.  One that gets no rows now but has some from an earlier run ends
-    up empty, so a corrected input leaves nothing behind.
+    up empty, so a corrected input leaves nothing behind.  A table without any
+    rows still gets a file, from which readers learn its columns.
     """
     spark = df.sparkSession
     df = materialize(df)
@@ -173,7 +174,10 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: DataFrame)
             if path_exists(spark, path) else df.select(column).limit(0))
     stale = (kept.join(values.select(column), column, "left_semi")
              .join(df.select(column), column, "left_anti").collect())
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    if not stale and df.isEmpty():
+        stale = values.select(column).limit(1).collect() or [(None,)]
+    folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
     for row in stale:
-        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={escape(str(row[0]))}")
+        name = folder(column, None if row[0] is None else str(row[0]))
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
     overwrite_partitions(df, path, [column])

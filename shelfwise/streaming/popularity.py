@@ -111,6 +111,14 @@ class PopularityStream:
                                      version="batch_id")
         self.carry = BatchTable(f"{self.target}/carry", CARRY_SCHEMA)
 
+    def _order(self, messages: DataFrame) -> tuple[str, ...]:
+        """The columns that give the messages' order of arrival."""
+        return self.order or (("sent_at", "file_name") if "file_name" in messages.columns
+                              else ("message_id",))
+
+    def _needed(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*dict.fromkeys(["message_id", "value", *self._order(messages)]))
+
     def _previous_carry(self, spark, micro_batch: int):
         path = f"{self.carry.path}/batch={micro_batch - 1}"
         if micro_batch == 0:
@@ -130,11 +138,8 @@ class PopularityStream:
             n_messages = 1
             start = micro_batch
         else:
-            order = self.order or (("sent_at", "file_name") if "file_name" in messages.columns
-                                   else ("message_id",))
-            columns = list(dict.fromkeys(["message_id", "value", *order]))
-            positioned = dense_positions(messages.select(*columns),
-                                         [F.col(c) for c in order], out="local")
+            positioned = dense_positions(self._needed(messages),
+                                         [F.col(c) for c in self._order(messages)], out="local")
             positioned = positioned.select(
                 (F.col("local") + F.lit(start)).alias("batch_id"), "message_id", "value")
             n_messages = positioned.count()
@@ -176,8 +181,7 @@ class PopularityStream:
               processing_time: str | None = None):
         """Start the job on a stream of ``message_id, value`` rows (plus the
         ``order`` columns)."""
-        columns = list(dict.fromkeys(["message_id", "value", *self.order]))
-        return start_foreach_batch(messages.select(*columns), self.process,
+        return start_foreach_batch(self._needed(messages), self.process,
                                    checkpoint, available_now=available_now,
                                    processing_time=processing_time)
 

@@ -45,6 +45,22 @@ def test_itemset_batch_job_rerun_replaces_its_run(spark, scratch):
     assert spark.read.parquet(f"{out}/index").groupBy("run_id").count().count() == 2
 
 
+def test_outputs_of_a_run_that_finds_nothing_can_be_read(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    # A made-up landing file with a single, valid line: no set, nothing invalid.
+    with open(os.path.join(landing, "drop.csv"), "w") as fh:
+        fh.write("1,0.5,1001,02134,7,Made Up,00501,category=bedding;brand=Acme;size=20.0\n")
+    itemset_batch.run(spark, landing, f"{out}/sets", "r1")
+    purchase_ingest.run(spark, landing, f"{out}/lake")
+    purchases = spark.createDataFrame([(1, 5), (2, 6)], "customer_id long, product_id long")
+    product_index.publish(purchases, f"{out}/index", "r1", support=1.0)
+    tables = [f"sets/{t}" for t in ("quarantine", "itemsets", "index", "documents")]
+    for table in [*tables, "lake/quarantine", "index"]:
+        assert spark.read.parquet(f"{out}/{table}").count() == 0
+    assert {"run_id", "itemset"} <= set(spark.read.parquet(f"{out}/sets/itemsets").columns)
+
+
 def test_purchase_ingest_reload_replaces_file_rows(spark, scratch):
     landing, out = _landing(scratch), os.path.join(scratch, "out")
     purchase_ingest.run(spark, landing, out)

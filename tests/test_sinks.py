@@ -98,3 +98,15 @@ def test_replaced_partitions_may_end_up_empty(spark, scratch):
     replace_partitions(rows, path, "file", rows)
     replace_partitions(rows.where("n = 2"), path, "file", rows.where("n < 3"))
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [2, 3]
+
+
+def test_table_without_rows_can_be_read(spark, scratch):
+    from shelfwise.sinks.tables import replace_partitions
+
+    rows = spark.createDataFrame([(1, "a/x=1")], "n long, file string")
+    for name, values in (("named", rows), ("none", rows.limit(0))):
+        path = os.path.join(scratch, name)
+        replace_partitions(rows.limit(0), path, "file", values)
+        assert spark.read.parquet(path).columns == ["n", "file"] and spark.read.parquet(path).count() == 0
+        replace_partitions(rows, path, "file", rows)
+        assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a/x=1")]

@@ -174,3 +174,14 @@ def test_six_triggers_with_one_interval_each(spark, scratch):
     thresholds = {r.batch_id: r.threshold for r in job.batch_thresholds(spark).collect()}
     assert thresholds == {0: 30.0, 1: 30.0, 2: 30.0, 3: 30.0, 4: 20.0, 5: 30.0}
     assert _popular(job, spark) == {1: [0], 2: [0], 3: [0], 5: [0, 1, 3]}
+
+
+def test_job_replays_message_files(spark, scratch):
+    """The job itself, started on files without naming their order."""
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for i, counts in enumerate([FULL, SMALL, FULL]):
+        _write(inbox, i, _message(counts))
+    job = PopularityStream(os.path.join(scratch, "out"))
+    job.start(read_file_stream(spark, inbox, files_per_batch=2), os.path.join(scratch, "chk")).awaitTermination()
+    assert _popular(job, spark) == {2: [0, 1, 3]}
