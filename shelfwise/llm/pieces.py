@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.wordhash import _powers, groups, mix
+from shelfwise.llm.wordhash import groups, hash_stretches, mix, powers
 
 SPACE = 0x20
 _MARK = "▁"
@@ -78,17 +78,15 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def _sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(1 << max(16, len(raw).bit_length()))
+    up, down = powers(1 << max(16, len(raw).bit_length()))
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:len(raw)], out=total[1:])
     return total, down
 
 
 def _hash_all(strings: list[bytes]) -> np.ndarray:
-    total, down = _sums(np.frombuffer(b"".join(strings), np.uint8))
     ends = np.cumsum([len(s) for s in strings])
-    starts = ends - [len(s) for s in strings]
-    return mix((total[ends] - total[starts]) * down[starts])
+    return hash_stretches(np.frombuffer(b"".join(strings), np.uint8), ends - [len(s) for s in strings], ends)
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -212,8 +210,7 @@ def encode_texts(vocabulary: Vocabulary, texts: list[bytes],
     cut[begins] = True
     cut = np.flatnonzero(cut)
     length = np.diff(np.append(cut, len(raw)))
-    total, down = _sums(raw)
-    prints = mix((total[cut + length] - total[cut]) * down[cut])
+    prints = hash_stretches(raw, cut, cut + length)
     known, which = cache.find(prints)
     fresh = np.flatnonzero(~known)
     _, example = np.unique(prints[fresh], return_index=True)

@@ -16,6 +16,8 @@ import numpy as np
 # Texts are handled in groups of about this many bytes; a longer text is a
 # group of its own.
 GROUP_BYTES = 2 << 20
+# Bytes whose hashes are worked out at a time.
+STEP = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -46,8 +48,9 @@ class Words:
                          ).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=8)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base, and of its inverse."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         steps = np.full(n, base, np.uint64)
@@ -63,21 +66,45 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(texts: list[bytes | None], table: np.ndarray = ALPHANUMERIC) -> Words:
-    """Split lower-cased UTF-8 ``texts`` (None counts as empty) into words."""
+def hash_stretches(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ``raw[start:end]`` for stretches in order that do not overlap.
+
+    The running sum covers STEP bytes at a time, whatever the length of ``raw``.
+    """
+    up, down = powers(STEP)
+    hashes, done = np.zeros(len(starts), np.uint64), 0
+    while done < len(starts):
+        base = int(starts[done])
+        until = int(np.searchsorted(ends, base + STEP, side="right"))
+        if until == done:  # longer than a step: add up its parts
+            whole = 0
+            for at in range(base, int(ends[done]), STEP):
+                own = raw[at:min(at + STEP, int(ends[done]))].astype(np.uint64) + np.uint64(1)
+                whole += int((own * up[:len(own)]).sum()) * pow(_BASE, at - base, 1 << 64)
+            hashes[done] = whole & _MASK
+            done += 1
+            continue
+        own = raw[base:int(ends[until - 1])].astype(np.uint64) + np.uint64(1)
+        total = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(own * up[:len(own)], out=total[1:])
+        first, last = starts[done:until] - base, ends[done:until] - base
+        hashes[done:until] = (total[last] - total[first]) * down[first]
+        done = until
+    return mix(hashes)
+
+
+def hash_words(texts: list[bytes | None], table: np.ndarray = ALPHANUMERIC, gap: bytes = b"\0") -> Words:
+    """Split lower-cased UTF-8 ``texts`` (None counts as empty) into words.
+
+    ``gap`` is put between texts; it must be a byte outside words.
+    """
     parts = [t or b"" for t in texts]
-    data = b"\0".join(parts).lower() + b"\0"
+    data = gap.join(parts).lower() + gap
     raw = np.frombuffer(data, np.uint8)
-    inside = table[raw]
-    change = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    change = np.flatnonzero(np.diff(table[raw], prepend=False, append=False))
     starts, ends = change[::2], change[1::2]
-    size = 1 << max(16, (len(raw)).bit_length())
-    up, down = _powers(size)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:len(raw)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
     offsets = np.cumsum([0] + [len(p) + 1 for p in parts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hash_stretches(raw, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
