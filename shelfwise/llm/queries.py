@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chat, decontaminate, langid, neighbours, passages, pieces, pii,
-                           secret_scan, simhash, warc)
+from shelfwise.llm import (bpe, chat, decontaminate, langid, lexical, neighbours, passages, phrases,
+                           pieces, pii, secret_scan, simhash, warc)
 from shelfwise.llm.spans import span_text
 from shelfwise.session import work_path
 from shelfwise.sources.tables import read_table
@@ -106,6 +106,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("passages", lambda p: F.concat_ws("-", p.start, p.end)), ",").alias("passages"))
 
 
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that hold together best in each language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    index = lexical.build(read_table(spark, data_dir, "documents"))
+    return lexical.search(index, read_table(spark, data_dir, "benchmark"), 50)
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as byte-level BPE tokens and decode them again.
+
+    One row per document: the number of tokens, a digest of their ids and one
+    of the decoded text.  A null text counts as empty.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    vocabulary = bpe.load_ranks()
+    encoded = bpe.encode(docs, vocabulary).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as pieces, decode it, and compare.
 
