@@ -1,7 +1,7 @@
 """Phrases of a language: words that stand together more than their parts suggest.
 
-Frequent phrases are mined as by Toivonen (1996).  A sample of the texts
-proposes phrases.  A pass over all texts counts these exactly, together with
+Frequent phrases are mined as by Toivonen (1996).  Words are counted first; then
+a sample of the texts proposes phrases.  A pass over all texts counts these exactly, together with
 their negative border: every phrase whose beginning and end, one word shorter,
 were proposed, while it was not.  A phrase of the border that proves frequent
 shows that the sample missed something, so what it may be a part of is counted
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import stored
-from shelfwise.llm.wordhash import byte_table, grams, groups, hash_words, mix
+from shelfwise.llm.wordhash import byte_table, groups, hash_words, mix
 
 LONGEST = 4
 LEAST = 30           # occurrences of a frequent phrase
@@ -32,6 +32,7 @@ PROPOSED = 3
 ABSORBED = 80        # per cent of a phrase's occurrences inside a longer one
 UNKNOWN = "und"
 FILTER_BITS = 27
+_TURN = 7            # bits
 GROUP = 4 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -56,69 +57,89 @@ def _cut(text: bytes):
     yield text[begin:]
 
 
-def _count(proposed, before, sizes: tuple[int, ...]):
-    """Arrow batches of (lang, text) to counts of phrases.
+def _turned(keys: np.ndarray) -> np.ndarray:
+    return keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)
+
+
+def _scanned(batches):
+    """Arrow batches of (lang, text) to texts, their languages and words, with
+    the key of every word and the number of the piece it stands in."""
+    for batch in batches:
+        cut = [(x, part) for x, t in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())
+               for part in _cut(t)]
+        for part in groups([len(t) for _, t in cut], GROUP):
+            words = hash_words([t for _, t in cut[part]], _WORDS, b"\n")
+            if len(words.hashes):
+                langs = [x for x, _ in cut[part]]
+                salt = np.array([zlib.crc32(x.encode()) for x in langs], np.uint64) << np.uint64(20)
+                piece = np.cumsum(_BREAK[np.frombuffer(words.data, np.uint8)], dtype=np.int64)[words.starts]
+                yield langs, words, mix(words.hashes ^ np.repeat(salt, np.diff(words.first))), piece
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of every distinct key, and how often it comes."""
+    order = np.argsort(keys)
+    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return order[new], np.diff(np.append(new, len(keys)))
+
+
+def _count_words(batches):
+    for langs, words, keys, _ in _scanned(batches):
+        at, count = _distinct(keys)
+        owner = np.searchsorted(words.first, at, side="right") - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[at].view(np.int64)), pa.array([langs[i] for i in owner], pa.string()),
+             pa.array([words.data[a:b] for a, b in zip(words.starts[at], words.ends[at])], pa.binary()),
+             pa.array(count)], ["key", "lang", "word", "n"])
+
+
+def _count_phrases(proposed, before, sizes: tuple[int, ...]):
+    """Texts to counts of phrases of the given sizes.
 
     A phrase is counted when its beginning and end are both in the bitmap
-    ``proposed`` but not both in ``before``; single words always are.  ``head``
-    is the key of the beginning, ``last`` that of the last word, and only single
-    words carry their language and text.
+    ``proposed`` but not both in ``before``.  Its key is that of its beginning,
+    turned by some bits, exclusive-or that of its last word, so either follows
+    from the other two.
     """
     def run(batches):
         new, old = (None if x is None else x.value for x in (proposed, before))
-        for batch in batches:
-            langs, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
-            cut = [(x, part) for x, t in zip(langs, texts) for part in _cut(t)]
-            langs, texts = [x for x, _ in cut], [t for _, t in cut]
-            for part in groups(list(map(len, texts)), GROUP):
-                words = hash_words(texts[part], _WORDS, b"\n")
-                if not len(words.hashes):
-                    continue
-                own = langs[part]
-                salt = np.array([zlib.crc32(x.encode()) for x in own], np.uint64)
-                salt = np.repeat(salt << np.uint64(20), np.diff(words.first))
-                piece = np.cumsum(_BREAK[np.frombuffer(words.data, np.uint8)], dtype=np.int64)[words.starts]
-                keys = {n: mix(grams(words.hashes, n) ^ salt[:max(0, len(salt) - n + 1)] ^ np.uint64(n))
-                        for n in range(1, max(sizes) + 1)}
-                for n in sizes:
-                    key = keys[n]
-                    if n == 1:
-                        at = np.arange(len(key))
-                    else:
-                        at = np.flatnonzero(piece[:len(key)] == piece[n - 1:])
-                        if new is not None:
-                            parts = keys[n - 1][at], keys[n - 1][at + 1]
-                            wanted = _has(new, parts[0]) & _has(new, parts[1])
-                            if old is not None:
-                                wanted &= ~(_has(old, parts[0]) & _has(old, parts[1]))
-                            at = at[wanted]
-                    _, one, count = np.unique(key[at], return_index=True, return_counts=True)
-                    at = at[one]
-                    if n == 1:
-                        owner = np.searchsorted(words.first, at, side="right") - 1
-                        head = np.zeros(len(at), np.int64)
-                        lang = pa.array([own[i] for i in owner], pa.string())
-                        word = pa.array([words.data[a:b] for a, b in zip(words.starts[at], words.ends[at])], pa.binary())
-                    else:
-                        head = keys[n - 1][at].view(np.int64)
-                        lang, word = pa.nulls(len(at), pa.string()), pa.nulls(len(at), pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), n, np.int32)), pa.array(key[at].view(np.int64)), pa.array(head),
-                         pa.array(keys[1][at + n - 1].view(np.int64)), lang, word, pa.array(count)],
-                        ["size", "key", "head", "last", "lang", "word", "n"])
+        for _, _, words, piece in _scanned(batches):
+            shorter = words
+            for n in range(2, max(sizes) + 1):
+                keys = _turned(shorter[:-1]) ^ words[n - 1:]
+                if n in sizes and len(keys):
+                    wanted = piece[:len(keys)] == piece[n - 1:]
+                    known = _has(new, shorter)
+                    wanted &= known[:-1] & known[1:]
+                    if old is not None:
+                        known = _has(old, shorter)
+                        wanted &= ~(known[:-1] & known[1:])
+                    at = np.flatnonzero(wanted)
+                    if len(at):
+                        one, count = _distinct(keys[at])
+                        at = at[one]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at), n, np.int32)), pa.array(keys[at].view(np.int64)),
+                             pa.array(words[at + n - 1].view(np.int64)), pa.array(count)], ["size", "key", "last", "n"])
+                shorter = keys
     return run
 
 
-def _counted(texts: DataFrame, proposed, before, sizes: tuple[int, ...]) -> DataFrame:
-    rows = texts.mapInArrow(_count(proposed, before, sizes), "size int, key bigint, head bigint, last bigint, "
-                                                             "lang string, word binary, n bigint")
-    return rows.groupBy("size", "key", "head", "last", "lang", "word").agg(F.sum("n").alias("n"))
+def _counted(texts: DataFrame, least: int, sizes: tuple[int, ...], proposed: np.ndarray,
+             before: np.ndarray | None = None) -> DataFrame:
+    """Phrases of these sizes that come ``least`` times; see ``_count_phrases``."""
+    shared = [None if x is None else texts.sparkSession.sparkContext.broadcast(x) for x in (proposed, before)]
+    rows = texts.mapInArrow(_count_phrases(*shared, sizes), "size int, key bigint, last bigint, n bigint")
+    found = stored(rows.groupBy("size", "key", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
+    for x in filter(None, shared):
+        x.destroy()
+    return found
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """The bits of the phrases' keys; at most 2 ** FILTER_BITS, however many there are."""
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = phrases.where(F.col("size") < LONGEST).groupBy((bit / _ROW_BITS).cast("int").alias("row")).agg(
+    rows = phrases.groupBy((bit / _ROW_BITS).cast("int").alias("row")).agg(
         F.bitmap_construct_agg(bit % _ROW_BITS).alias("bits"))
     out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for r in rows.toLocalIterator():
@@ -136,51 +157,36 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     joined by single spaces; they do not reach across punctuation or line ends.
     A-Z are lower-cased, null languages are ``und``, and null texts are empty.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    sizes = tuple(range(1, LONGEST + 1))
-    # Proposals are grown one word at a time as well, within the sample.
-    drawn, proposed = texts.sample(sample, seed=1), np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    single = stored(texts.mapInArrow(_count_words, "key bigint, lang string, word binary, n bigint")
+                    .groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "words")
+    words = single.groupBy("lang").agg(F.sum("n").alias("n"))
+    single = single.where(F.col("n") >= least).select("key", "lang", F.col("word").cast("string").alias("phrase"), "n")
+
+    # The sample's phrases, grown from the frequent words.
+    sizes, proposed = tuple(range(2, LONGEST + 1)), _bitmap(single)
     enough = max(1, min(PROPOSED, int(least * sample)))
     for n in sizes[:-1]:
-        shared = spark.sparkContext.broadcast(proposed)
-        proposed = proposed | _bitmap(_counted(drawn, shared, None, (n,)).where(F.col("n") >= enough))
-        shared.destroy()
+        proposed = proposed | _bitmap(_counted(texts.sample(sample, seed=1), enough, (n,), proposed))
 
-    before, passes = None, []
+    found, before = _counted(texts, least, sizes, proposed), None
     while True:
-        new = spark.sparkContext.broadcast(proposed)
-        old = None if before is None else spark.sparkContext.broadcast(before)
-        counted = _counted(texts, new, old, sizes if before is None else sizes[1:])
-        if before is None:
-            counted = stored(counted.where((F.col("n") >= least) | (F.col("size") == 1)), "phrases")
-            words = counted.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-            counted = counted.where(F.col("n") >= least)
-        else:
-            counted = stored(counted.where(F.col("n") >= least), "phrases")
-        passes.append(counted)
-        for shared in filter(None, (new, old)):
-            shared.destroy()
-        before, proposed = proposed, proposed | _bitmap(counted)
+        before, proposed = proposed, proposed | _bitmap(found.where(F.col("size") < LONGEST))
         if (before == proposed).all():
             break
+        found = found.unionByName(_counted(texts, least, sizes[1:], proposed, before))
 
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
     # Put the words of each phrase together, from its beginning and its last word.
-    single = found.where("size = 1").select("key", "lang", F.col("word").cast("string").alias("phrase"), "n")
-    level, every = single, [single.select("lang", "phrase", F.lit(1).alias("size"), F.col("n").alias("a"))]
+    level, out = single, single.select("lang", "phrase", F.lit(1).alias("size"), F.col("n").alias("a"))
     ends = single.select(F.col("key").alias("last"), F.col("phrase").alias("end"))
-    for n in sizes[1:]:
+    turned = F.col("key").bitwiseXOR(F.col("last"))
+    head = F.shiftrightunsigned(turned, _TURN).bitwiseOR(F.shiftleft(turned, 64 - _TURN))
+    for n in sizes:
         heads = level.select(F.col("key").alias("head"), "lang", "phrase")
-        level = stored(found.where(F.col("size") == n).select("key", "head", "last", "n").join(heads, "head").join(
-            ends, "last").select("key", "lang", F.concat_ws(" ", "phrase", "end").alias("phrase"), "n"), "level")
-        every.append(level.select("lang", "phrase", F.lit(n).alias("size"), F.col("n").alias("a")))
-    out = every[0]
-    for more in every[1:]:
-        out = out.unionByName(more)
+        level = stored(found.where(F.col("size") == n).withColumn("head", head).join(heads, "head").join(ends, "last")
+                       .select("key", "lang", F.concat_ws(" ", "phrase", "end").alias("phrase"), "n"), "level")
+        out = out.unionByName(level.select("lang", "phrase", F.lit(n).alias("size"), F.col("n").alias("a")))
     return stored(out, "frequent"), words
 
 
