@@ -24,8 +24,10 @@ ORDER = 3
 # Labelled texts that a language is learned from, about; it is enough for the
 # counts to settle, and it bounds the model's size together with CONTEXTS.
 SAMPLE = 2000
-# Contexts that the trees keep, the most frequent first.
-CONTEXTS = 20_000
+# Contexts that each language's tree keeps, the most frequent first.
+CONTEXTS = 8_000
+# Bytes of text scored at a time; every byte takes a row of costs.
+GROUP = 1 << 18
 UNKNOWN = "und"
 
 
@@ -87,8 +89,11 @@ def _freeze(languages: list[str], lang, size, run, n) -> Model:
     # The contexts, shorter ones first; a context's tail is always kept with it.
     keys, where = np.unique(np.stack([size - 1, run >> 8], 1), axis=0, return_inverse=True) \
         if len(run) else (np.zeros((1, 2), np.int64), run)
-    total = np.bincount(where.ravel(), weights=n, minlength=len(keys))
-    kept = np.sort(np.lexsort((keys[:, 0], -total))[:CONTEXTS])
+    kept = [np.zeros(1, np.int64)]
+    for own in range(len(languages)):
+        total = np.bincount(where.ravel(), weights=n * (language == own), minlength=len(keys))
+        kept.append(np.lexsort((keys[:, 0], -total))[:min(CONTEXTS, np.count_nonzero(total))])
+    kept = np.unique(np.concatenate(kept))
     index = {(int(a), int(b)): i for i, (a, b) in enumerate(keys[kept])}
     place = np.full(len(keys), -1)
     place[kept] = np.arange(len(kept))
@@ -134,7 +139,7 @@ def _predict(shared):
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             names, scores, rates = [], [], []
-            for part in groups([len(t or b"") for t in texts]):
+            for part in groups([len(t or b"") for t in texts], GROUP):
                 own = [t or b"" for t in texts[part]]
                 bits = code_lengths(model, own)
                 best = bits.argmin(1)
