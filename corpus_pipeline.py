@@ -17,7 +17,7 @@ from shelfwise.sources.tables import read_table
 
 
 # Names a row of a stage, as ids can be missing or repeated.
-ROW = "_row"
+ROW = "_corpus_stage_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
