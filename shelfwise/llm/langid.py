@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.llm.wordhash import groups
 
@@ -133,23 +134,22 @@ def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
     return np.add.reduceat(cost, starts, axis=0, dtype=np.float64)
 
 
-def _predict(shared):
+def _predict(shared, kept: slice):
     def run(batches):
         model = shared.value
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
-            names, scores, rates = [], [], []
             for part in groups([len(t or b"") for t in texts], GROUP):
-                own = [t or b"" for t in texts[part]]
+                # A text without letters is scored as an empty one and renamed later.
+                own = [t if t and known else b"" for t, known in zip(
+                    texts[part], batch.column(2)[part.start:part.stop].to_pylist())]
                 bits = code_lengths(model, own)
-                best = bits.argmin(1)
-                names += [model.languages[i] for i in best]
-                scores.append(1 / np.exp2(bits.min(1)[:, None] - bits).sum(1))
-                rates.append(bits.min(1) / np.maximum(1, [len(t) for t in own]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()),
-                 pa.array(np.concatenate(scores)), pa.array(np.concatenate(rates))],
-                ["key", "lang_pred", "score", "bits_per_byte"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(c[part.start:part.stop] for c in batch.columns[kept]),
+                     pa.array([model.languages[i] for i in bits.argmin(1)], pa.string()),
+                     pa.array(1 / np.exp2(bits.min(1)[:, None] - bits).sum(1)),
+                     pa.array(bits.min(1) / np.maximum(1, list(map(len, own))))],
+                    [*batch.schema.names[kept], "lang_pred", "score", "bits_per_byte"])
     return run
 
 
@@ -158,6 +158,24 @@ def has_letter(text: str):
     return F.col(text).cast("string").rlike(r"\p{L}")
 
 
+def _identified(docs: DataFrame, model: Model, key, text: str, keep_text: bool) -> DataFrame:
+    """``key``, the text if wanted, and the prediction with its score and rate."""
+    rows = docs.select(key.alias("key"), F.col(text).cast("string").alias("text"),
+                       F.coalesce(has_letter(text), F.lit(False)).alias("known"))
+    kept = rows.columns[:1 + keep_text]
+    if not model.languages:
+        return rows.selectExpr(*kept, f"'{UNKNOWN}' lang_pred", "0D score", "cast(null as double) bits_per_byte")
+    schema = T.StructType(rows.schema.fields[:1 + keep_text] + [
+        T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+        T.StructField("bits_per_byte", T.DoubleType())])
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = F.col("bits_per_byte") > 0
+    return rows.mapInArrow(_predict(shared, slice(1 + keep_text)), schema).select(
+        *kept, F.when(found, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(found, F.col("score")).otherwise(0.0).alias("score"),
+        F.when(found, F.col("bits_per_byte")).alias("bits_per_byte"))
+
+
 def identify(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Predict the language of every text from its text alone.
 
@@ -167,19 +185,17 @@ def identify(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str =
     language by name.  A text that is null, has no letter, or meets a model
     without languages is ``und`` with score 0 and no bits.
     """
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("key"), F.col(text).cast("string").alias("text"))
-    rows = rows.withColumn("text", F.when(has_letter("text"), F.col("text")))
-    schema = f"key {id_type}, lang_pred string, score double, bits_per_byte double"
-    if not model.languages:
-        known = rows.selectExpr("key", "cast(null as string) lang_pred", "0D score", "0D bits_per_byte")
-    else:
-        # A text without letters goes through as an empty one and is renamed below.
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-        known = rows.mapInArrow(_predict(shared), schema)
-        known = known.withColumn("lang_pred", F.when(F.col("bits_per_byte") > 0, F.col("lang_pred")))
-    found = F.col("lang_pred").isNotNull()
-    return known.select(
-        F.col("key").alias(doc_id), F.coalesce("lang_pred", F.lit(UNKNOWN)).alias("lang_pred"),
-        F.when(found, F.col("score")).otherwise(0.0).alias("score"),
-        F.when(found, F.col("bits_per_byte")).alias("bits_per_byte"))
+    return _identified(docs, model, F.col(doc_id), text, False).withColumnRenamed("key", doc_id)
+
+
+def in_languages(docs: DataFrame, model: Model, languages: list[str] | None = None, least: float = 0.0,
+                 text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages`` (any, if None),
+    predicted with a score of ``least`` or more.  All columns stay as they are."""
+    others = [c for c in docs.columns if c != text]
+    # The other columns travel under names of their own, so none can clash.
+    packed = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    found = _identified(docs, model, packed, text, True).where(F.col("score") >= least)
+    found = found.where(F.col("lang_pred") != UNKNOWN if languages is None else F.col("lang_pred").isin(languages))
+    return found.select(*[F.col("text").alias(c) if c == text else F.col(f"key.c{others.index(c)}").alias(c)
+                          for c in docs.columns])
