@@ -34,3 +34,14 @@ def test_rows_are_dropped_by_themselves(spark, scratch):
     spark.createDataFrame([(1, prose(4))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert kept(corpus_pipeline.without_benchmarks(spark, docs, scratch)) == order(
         r for r in rows if not r[1].startswith(prose(4)))
+
+
+def test_one_language_can_be_chosen(spark):
+    """Made-up languages with letters of their own; clashing names stay as they are."""
+    rng = random.Random(1)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    rows = [(text("abcd" if i % 2 else "wxyz"), i, ("aa", "ww")[i % 2 == 0] if i % 5 else None, "x") for i in range(60)]
+    docs = spark.createDataFrame(rows, "text string, `_row` int, lang string, `a.key` string")
+    kept = corpus_pipeline.in_a_language(spark, docs, "", ["aa"])
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(r for r in rows if r[1] % 2)
