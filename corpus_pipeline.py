@@ -31,18 +31,17 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(stored(dropped.select(ROW), "dropped"), ROW, "left_anti").drop(ROW)
 
 
-def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, empty or without letters.
+def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str,
+                  languages: list[str] | None = None) -> DataFrame:
+    """Keep texts in one of ``languages``, by default in any language.
 
-    When no text says its language, there is none to learn, and every text
-    with a letter stays.
+    Null texts and texts without letters are in none.  When no text says its
+    language, there is none to learn, and every text with a letter stays.
     """
     model = langid.train(docs)
     if not model.languages:
         return docs.where(langid.has_letter("text"))
-    docs = _numbered(docs)
-    found = langid.identify(docs, model, doc_id=ROW)
-    return _without(docs, found.where(F.col("lang_pred") == langid.UNKNOWN))
+    return langid.in_languages(docs, model, languages)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
