@@ -257,28 +257,38 @@ def merge_candidates(*frames: DataFrame) -> DataFrame:
     return merged.where(F.size("itemset") > 0).distinct()
 
 
+def item_bitmaps(bi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The baskets of every item as bitmaps: ``by..., chunk, item, baskets``.
+
+    Baskets are numbered, and a chunk is a run of 32,768 numbers, so an item has
+    4 KB per chunk however many of its baskets hold it.  The numbers are written
+    with the baskets, since a lost task must not number them anew.
+    """
+    numbered = materialize(bi.groupBy(*by, "basket_id").agg(F.collect_set("item").alias("items"))
+                           .select(*by, F.monotonically_increasing_id().alias("number"), "items"))
+    return (numbered.select(*by, "number", F.explode("items").alias("item"))
+            .groupBy(*by, F.bitmap_bucket_number("number").alias("chunk"), "item")
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("baskets")))
+
+
 def count_support(bi: DataFrame, candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact support of each candidate: baskets holding all its items.
 
-    Each candidate is joined only to the baskets holding its rarest item
-    (an equi-join), and containment is checked against those baskets' item
-    arrays; no basket is compared with every candidate.  Candidates in no
-    basket give no row.
+    The bitmaps of a candidate's items are intersected chunk by chunk and the
+    bits left over counted, so no basket is copied or compared.  All bitmaps of
+    a chunk are in one place; a candidate list short enough to be broadcast is
+    counted there, and only partial sums move.  Candidates in no basket give no
+    row.
     """
     by = list(by)
-    cands = candidates.select(*by, F.sort_array(F.array_distinct("itemset")).alias("itemset")).distinct()
-    freq = bi.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("_freq"))
-    anchors = (cands.select(*by, "itemset", F.explode("itemset").alias("item"))
-               .join(freq, by + ["item"])
-               .groupBy(*by, "itemset")
-               .agg(F.min_by("item", F.struct("_freq", "item")).alias("item")))
-    holders = anchors.join(bi, by + ["item"]).select(*by, "itemset", "basket_id")
-    arrays = bi.groupBy(*by, "basket_id").agg(F.collect_set("item").alias("items"))
-    contained = (holders.join(arrays, by + ["basket_id"])
-                 .where(F.size(F.array_except("itemset", "items")) == 0))
-    return (contained.groupBy(*by, "itemset")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("support"))
-            .select(*by, "itemset", F.size("itemset").alias("size"), "support"))
+    cands = materialize(candidates.select(*by, F.sort_array(F.array_distinct("itemset")).alias("itemset")).distinct())
+    chunks = item_bitmaps(bi, by).repartition(*by, "chunk")
+    together = (chunks.join(cands.select(*by, "itemset", F.explode("itemset").alias("item")), by + ["item"])
+                .groupBy(*by, "chunk", "itemset")
+                .agg(F.count(F.lit(1)).alias("_items"), F.bitmap_count(F.bitmap_and_agg("baskets")).alias("_baskets"))
+                .where(F.col("_items") == F.size("itemset")))
+    return (together.groupBy(*by, "itemset").agg(F.sum("_baskets").cast("bigint").alias("support"))
+            .where(F.col("support") > 0).select(*by, "itemset", F.size("itemset").alias("size"), "support"))
 
 
 def son(bi: DataFrame, min_count: int | None = None, min_support: float | None = None,

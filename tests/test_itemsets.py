@@ -168,3 +168,16 @@ def test_hot_shopper_and_hot_product(spark, method):
     bi = basket_items(df, "customer", "product")
     got = _result(frequent_itemsets(bi, min_count=6, method=method))
     assert got == brute_force(baskets, 6, min_size=2)
+
+
+def test_support_over_many_chunks_equals_brute_force(spark):
+    """More baskets than a bitmap holds, in groups whose baskets share numbers."""
+    n = 70_000
+    bi = spark.range(n, numPartitions=3).selectExpr(
+        "cast(id % 2 as string) grp", "id div 2 basket_id", "explode(array_distinct(array(id % 3, id % 5, id % 7 + 10))) item")
+    candidates = spark.createDataFrame([("0", [1, 2]), ("0", [12, 1, 1]), ("1", [0, 4, 16]), ("1", [99, 1]), ("1", [3])],
+                                       "grp string, itemset array<long>")
+    baskets = [(str(i % 2), {i % 3, i % 5, i % 7 + 10}) for i in range(n)]
+    want = {(g, tuple(sorted(set(c)))): sum(g == h and set(c) <= b for h, b in baskets)
+            for g, c in candidates.collect()}
+    assert _result(count_support(bi, candidates, ["grp"]), by=True) == {k: v for k, v in want.items() if v}
