@@ -25,6 +25,7 @@ from shelfwise.plans.inputs import CART_SUGGESTIONS
 from shelfwise.plans.itemset_queries import frequent_product_pairs
 from shelfwise.plans.recommend_queries import CART_RECOMMENDATIONS_SQL
 from shelfwise.session import materialize, work_path
+from shelfwise.sources.replay import record_topic, replay_topic
 from shelfwise.sources.tables import read_table, read_table_stream
 from shelfwise.streaming.aggregates import (
     DAILY_COUNTS_SCHEMA, KeyedAggregate, WINDOW_COUNTS_SCHEMA,
@@ -36,6 +37,8 @@ from shelfwise.streaming.runner import drain
 from shelfwise.streaming.shelf import HOURLY_SCHEMA, LivePopularity, VisitBills, VisitState, hourly_takes
 
 POPULAR_PERCENTILE = 0.75
+# A producer that sends every 5 seconds meets a trigger every 15.
+MESSAGES_PER_TRIGGER = 3
 
 
 # ------------------------------------------------------------ message lines
@@ -143,6 +146,25 @@ FROM ({INTERVAL_COUNTS_SQL}) c JOIN a USING (batch_id) WHERE purchases > a.thres
 """
 
 
+def popularity_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items above the threshold of the trigger before, with counts that restart
+    at every trigger, as the topic delivers three messages at a time."""
+    target = work_path(spark, "popularity-per-trigger")
+    record_topic(read_table(spark, data_dir, "log_messages"), f"{target}/_topic")
+    job = PopularityStream(target, POPULAR_PERCENTILE, interval="micro_batch")
+    replay_topic(spark, f"{target}/_topic", job.process, f"{target}/_checkpoint", MESSAGES_PER_TRIGGER)
+    return job.popular_items(spark)
+
+
+POPULARITY_PER_TRIGGER_SQL = f"""
+WITH c AS (SELECT batch_id // {MESSAGES_PER_TRIGGER} AS batch_id, item, sum(purchases)::BIGINT AS purchases
+           FROM ({INTERVAL_COUNTS_SQL}) GROUP BY 1, 2),
+t AS (SELECT batch_id, CAST(quantile_disc(purchases, 0.75) AS DOUBLE) AS threshold FROM c GROUP BY 1),
+a AS (SELECT batch_id, lag(threshold) OVER (ORDER BY batch_id) AS threshold FROM t)
+SELECT batch_id, item, purchases, a.threshold FROM c JOIN a USING (batch_id) WHERE purchases > a.threshold
+"""
+
+
 # Message lines with one trailing CR dropped and blank lines removed, split
 # into comma fields, with the first failing test of the eight-field record.
 PARSED_MESSAGE_LINES_SQL = r"""

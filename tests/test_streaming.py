@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from shelfwise.sinks.tables import VersionedTable
 from shelfwise.sources.logs import read_file_stream
+from shelfwise.sources.replay import record_topic, replay_topic
 from shelfwise.streaming.popularity import PopularityStream
 from shelfwise.streaming.runner import drain
 
@@ -185,3 +188,34 @@ def test_job_replays_message_files(spark, scratch):
     job = PopularityStream(os.path.join(scratch, "out"))
     job.start(read_file_stream(spark, inbox, files_per_batch=2), os.path.join(scratch, "chk")).awaitTermination()
     assert _popular(job, spark) == {2: [0, 1, 3]}
+
+
+def test_topic_replayed_over_triggers_restart_and_retry(spark, scratch):
+    """Two messages per trigger; the fourth trigger has one, the third no lines."""
+    values = [FULL, FULL, SMALL, SMALL, None, None, FULL]
+    rows = [(10 * i, "\r\n  " if v is None else _message(v)) for i, v in enumerate(values)]
+    topic, target = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    record_topic(spark.createDataFrame(rows[::-1], "message_id long, value string"), topic)
+    seen = []
+
+    def run(triggers, fail_at=None):
+        job = PopularityStream(target, interval="micro_batch")
+
+        def process(messages, trigger):
+            seen.append((trigger, sorted(r.message_id for r in messages.collect())))
+            job.process(messages, trigger)
+            if trigger == fail_at:
+                raise RuntimeError("stopped after writing, before the trigger was committed")
+
+        replay_topic(spark, topic, process, os.path.join(scratch, "chk"), 2, triggers)
+        return job
+
+    run(1)
+    with pytest.raises(StreamingQueryException):
+        run(None, fail_at=1)
+    job = run(None)
+    assert seen == [(0, [0, 10]), (1, [20, 30]), (1, [20, 30]), (2, [40, 50]), (3, [60])]
+    # Twice FULL has the threshold 60, twice SMALL 40; the empty trigger keeps it.
+    assert _popular(job, spark) == {3: [0]}
+    assert {r.batch_id: r.threshold for r in job.batch_thresholds(spark).collect()} == {0: 60.0, 1: 40.0, 3: 30.0}
+    assert {r.item: r.purchases for r in job.latest_counts(spark).collect()}["0"] == 42
