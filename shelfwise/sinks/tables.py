@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 from shelfwise.session import materialize
 
 BATCH_COL = "batch"
+BUCKET_COL = "bucket"
 # Micro-batches between snapshots of a keyed store.
 DEFAULT_SNAPSHOT_EVERY = 100
+DEFAULT_BUCKETS = 64
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,17 +37,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class BatchTable:
     """Rows written batch by batch under ``<path>/batch=<n>``."""
 
+    # Set by keyed stores whose keys are spread over bucket folders.
+    bucket_by: str | None = None
+    buckets = 0
+
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def _stored_schema(self) -> T.StructType:
+        """The columns with those that folder names hold."""
+        bucket = [T.StructField(BUCKET_COL, T.IntegerType())] if self.bucket_by else []
+        return T.StructType(self.schema.fields + bucket + [T.StructField(BATCH_COL, T.LongType())])
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        if self.bucket_by:
+            bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
+            df = df.withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
+            df.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+
     def write(self, df: DataFrame, batch: int) -> None:
-        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-         .write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch)}"))
+        self._save(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]),
+                   f"{self.path}/{BATCH_COL}={int(batch)}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows, with the ``batch`` column; only batches < ``before`` if given."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+        full = self._stored_schema()
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], full)
         df = spark.read.schema(full).parquet(self.path)
@@ -55,12 +74,13 @@ class BatchTable:
 
     def read_batch(self, spark: SparkSession, batch: int) -> DataFrame:
         """The rows of one batch, from its folder alone."""
-        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
+        rows = spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
+        return rows.select(*self.schema.names)
 
     def read_after(self, spark: SparkSession, batch: int, before: int | None = None) -> DataFrame:
         """Rows of batches above ``batch`` (and < ``before``), with the
         ``batch`` column; folders of earlier batches are not opened."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+        full = self._stored_schema()
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         names = [s.getPath().getName() for s in fs.listStatus(jvm_path)] if fs.exists(jvm_path) else []
@@ -82,8 +102,13 @@ class VersionedTable(BatchTable):
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str],
                  version: str | None = None, marker: str | None = None,
-                 snapshot_every: int | None = DEFAULT_SNAPSHOT_EVERY):
+                 snapshot_every: int | None = DEFAULT_SNAPSHOT_EVERY,
+                 bucket_by: str | None = None, buckets: int = DEFAULT_BUCKETS):
+        """With ``bucket_by``, rows lie in a folder per bucket of that column,
+        and ``current(touched=...)`` opens only the buckets it needs.  All rows
+        of a key must have the same value in it."""
         super().__init__(path, schema)
+        self.bucket_by, self.buckets = bucket_by, buckets
         self.keys = list(keys)
         self.version = version
         self.marker = marker
@@ -121,13 +146,13 @@ class VersionedTable(BatchTable):
         older snapshots are read, so a retried batch can replace its own.
         """
         view = self._resolve(self._rows(spark, upto + 1, self._latest_snapshot(spark, upto)))
-        view.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={int(upto)}")
+        self._save(view.drop(BUCKET_COL), f"{self.snapshot_root}/upto={int(upto)}")
 
     def _rows(self, spark: SparkSession, before: int | None, taken: int | None) -> DataFrame:
         """Rows with their batch column: snapshot ``taken`` plus later batches."""
         if taken is None:
             return self.read(spark, before)
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+        full = self._stored_schema()
         base = spark.read.schema(full).parquet(f"{self.snapshot_root}/upto={taken}")
         return base.unionByName(self.read_after(spark, taken, before))
 
@@ -143,12 +168,25 @@ class VersionedTable(BatchTable):
             result = result.where(~F.col(self.marker))
         return result
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest rows of every key (of batches below ``before`` if given)."""
+    def _touched(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value is in ``touched``."""
+        bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
+        # At most one number per bucket.
+        needed = [r[0] for r in touched.select(bucket).distinct().collect()]
+        wanted = touched.select(F.col(self.bucket_by).alias("_touched")).distinct()
+        return rows.where(F.col(BUCKET_COL).isin(needed)).join(
+            wanted, F.col(self.bucket_by).eqNullSafe(F.col("_touched")), "left_semi")
+
+    def current(self, spark: SparkSession, before: int | None = None,
+                touched: DataFrame | None = None) -> DataFrame:
+        """The newest rows of every key (of batches below ``before`` if given;
+        only of keys with a ``bucket_by`` value in ``touched`` if given)."""
         columns = [f.name for f in self.schema.fields] + ([] if self.version else [BATCH_COL])
         if self.marker:
             columns.remove(self.marker)
         rows = self._rows(spark, before, self._latest_snapshot(spark, before))
+        if touched is not None:
+            rows = self._touched(rows, touched)
         return self._resolve(rows).select(*columns)
 
 

@@ -25,8 +25,9 @@ from shelfwise.streaming.runner import start_foreach_batch
 class KeyedAggregate:
     """Final values of a streaming aggregate, upserted per micro-batch."""
 
-    def __init__(self, target: str, schema: T.StructType, keys: Sequence[str]):
-        self.table = VersionedTable(target, schema, keys)
+    def __init__(self, target: str, schema: T.StructType, keys: Sequence[str],
+                 bucket_by: str | None = None):
+        self.table = VersionedTable(target, schema, keys, bucket_by=bucket_by)
 
     def process(self, updates: DataFrame, micro_batch: int) -> None:
         self.table.write(updates, micro_batch)
@@ -36,8 +37,8 @@ class KeyedAggregate:
         return start_foreach_batch(aggregate, self.process, checkpoint, output_mode="update",
                                    available_now=available_now, processing_time=processing_time)
 
-    def current(self, spark) -> DataFrame:
-        return self.table.current(spark).drop("batch")
+    def current(self, spark, touched: DataFrame | None = None) -> DataFrame:
+        return self.table.current(spark, touched=touched).drop("batch")
 
 
 def window_item_counts(messages: DataFrame, seconds: int = 15) -> DataFrame:

@@ -61,7 +61,7 @@ class LivePopularity:
         self.target = target.rstrip("/")
         self.percentile = percentile
         self.counts = KeyedAggregate(f"{self.target}/takes", PRODUCT_HOURLY_SCHEMA,
-                                     ["hour_start", "product_id"])
+                                     ["hour_start", "product_id"], bucket_by="hour_start")
         self.popular = VersionedTable(f"{self.target}/popular", LIVE_POPULAR_SCHEMA,
                                       ["hour_start"], marker="marker")
 
@@ -70,7 +70,7 @@ class LivePopularity:
         self.counts.process(updates, micro_batch)
         touched = self.counts.table.read_batch(spark, micro_batch).select(
             "hour_start").distinct()
-        current = self.counts.current(spark).join(touched, "hour_start", "left_semi")
+        current = self.counts.current(spark, touched)
         popular = popular_items(current, "takes", by=["hour_start"], percentile=self.percentile)
         rows = popular.select("hour_start", "product_id", "takes", "threshold",
                               F.lit(False).alias("marker"))
@@ -146,27 +146,38 @@ BILL_SCHEMA = T.StructType([
     T.StructField("marker", T.BooleanType())])
 
 
+EVENT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("visit_id", T.LongType()),
+    T.StructField("product_id", T.LongType()), T.StructField("delta", T.LongType())])
+
+
 class VisitBills:
     """What each visit owes for the products it holds.
 
-    Every micro-batch bills the visits it touched anew, from all they hold
-    now, and each bill replaces the visit's earlier one.  A retried batch
-    writes the same bills, so nothing is charged twice.  Products without a
-    price are counted but add nothing to the amount.
+    The job keeps the takes and put-backs of all visits in a store of its own,
+    by visit and one copy per event, so an event counts however late it comes.
+    Every micro-batch bills the visits it touched anew, from their events alone,
+    and each bill replaces the visit's earlier one.  A retried batch writes the
+    same bills, so nothing is charged twice.  Products without a price are
+    counted but add nothing to the amount.
     """
 
     def __init__(self, target: str, products: DataFrame):
         self.target = target.rstrip("/")
         self.prices = products.select("product_id", "per_unit_cost")
-        self.visits = VisitState(f"{self.target}/visits")
+        self.events = VersionedTable(f"{self.target}/events", EVENT_SCHEMA, ["event_id"], bucket_by="visit_id")
         self.bills = VersionedTable(f"{self.target}/bills", BILL_SCHEMA, ["visit_id"], marker="marker")
 
-    def process(self, updates: DataFrame, micro_batch: int) -> None:
-        spark = updates.sparkSession
-        self.visits.sums.process(updates, micro_batch)
-        touched = self.visits.sums.table.read_batch(spark, micro_batch).select("visit_id").distinct()
-        held = self.visits.current(spark).join(touched, "visit_id", "left_semi").join(
-            self.prices, "product_id", "left")
+    def process(self, events: DataFrame, micro_batch: int) -> None:
+        spark = events.sparkSession
+        action = canonical_action()
+        moved = events.where(F.col("product_id").isNotNull() & action.isin(TAKE, RETURN))
+        self.events.write(moved.withColumn("delta", F.when(action == TAKE, 1).otherwise(-1))
+                          .select(*EVENT_SCHEMA.names).dropDuplicates(["event_id"]), micro_batch)
+        touched = self.events.read_batch(spark, micro_batch).select("visit_id").distinct()
+        held = (self.events.current(spark, before=micro_batch + 1, touched=touched)
+                .groupBy("visit_id", "product_id").agg(F.sum("delta").alias("quantity"))
+                .where(F.col("quantity") > 0).join(self.prices, "product_id", "left"))
         bills = held.groupBy("visit_id").agg(
             F.sum("quantity").alias("units"),
             F.coalesce(F.sum(F.col("quantity") * F.col("per_unit_cost")), F.lit(0)).alias("amount"),
@@ -177,8 +188,7 @@ class VisitBills:
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
-        return start_foreach_batch(VisitState.holdings(events), self.process, checkpoint,
-                                   output_mode="update", available_now=available_now,
+        return start_foreach_batch(events, self.process, checkpoint, available_now=available_now,
                                    processing_time=processing_time)
 
     def current(self, spark) -> DataFrame:

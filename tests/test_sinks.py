@@ -6,6 +6,7 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.quantiles import threshold
@@ -110,3 +111,21 @@ def test_table_without_rows_can_be_read(spark, scratch):
         assert spark.read.parquet(path).columns == ["n", "file"] and spark.read.parquet(path).count() == 0
         replace_partitions(rows, path, "file", rows)
         assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a/x=1")]
+
+
+@pytest.mark.parametrize("snapshot_every", [None, 2])
+def test_bucketed_store_opens_only_the_touched_buckets(spark, scratch, snapshot_every):
+    from shelfwise.sinks.tables import VersionedTable
+
+    rows = lambda *r: spark.createDataFrame(list(r), "key long, visit long, value string")
+    table = VersionedTable(os.path.join(scratch, "keyed"), rows((1, 1, "")).schema, ["key"], bucket_by="visit",
+                           buckets=16, snapshot_every=snapshot_every)
+    table.write(rows(*[(i, i // 2, "old") for i in range(100)], (100, None, "old")), 0)
+    table.write(rows((4, 2, "new"), (6, 3, "new")), 1)
+    table.write(rows((4, 2, "newest")), 2)
+    touched = rows((0, 2, ""), (0, None, ""), (0, 2, ""))
+    found = table.current(spark, touched=touched)
+    assert sorted((r.key, r.value) for r in found.collect()) == [(4, "newest"), (5, "old"), (100, "old")]
+    assert table.current(spark).count() == 101
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket#" in plan
