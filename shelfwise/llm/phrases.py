@@ -31,9 +31,9 @@ SAMPLE = 0.25        # share of the texts that propose phrases
 PROPOSED = 3
 ABSORBED = 80        # per cent of a phrase's occurrences inside a longer one
 UNKNOWN = "und"
-FILTER_BITS = 27
+FILTER_BITS = 26
 _TURN = 7            # bits
-GROUP = 4 << 20
+GROUP = 1 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _END = re.compile(rb"[.,;:!?\n-\r]")
@@ -72,7 +72,7 @@ def _scanned(batches):
             if len(words.hashes):
                 langs = [x for x, _ in cut[part]]
                 salt = np.array([zlib.crc32(x.encode()) for x in langs], np.uint64) << np.uint64(20)
-                piece = np.cumsum(_BREAK[np.frombuffer(words.data, np.uint8)], dtype=np.int64)[words.starts]
+                piece = np.cumsum(_BREAK[np.frombuffer(words.data, np.uint8)], dtype=np.int32)[words.starts]
                 yield langs, words, mix(words.hashes ^ np.repeat(salt, np.diff(words.first))), piece
 
 
