@@ -17,20 +17,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import stored
 from shelfwise.llm.wordhash import groups, hash_words, mix
 
+GROUP = 1 << 20      # bytes of text indexed at a time
 BLOCK = 512          # documents in a block, at most
 DOUBLINGS = 16       # levels of term frequency in a signature
 PROBES = 3           # bits of each entry
 BITS_PER_ENTRY = 16
 # Signatures of very long documents stop growing here; their bounds get looser.
 WIDEST = 1 << 20
-# Query terms that are looked up at a time, in the tasks and in one pass.
-TERMS = 4096
+# Query terms that a task looks up at a time, and those of one pass over the index.
+TERMS = 1024
+PASS_TERMS = 16_384
 SATURATION = 1000    # score = weight * 10^9 tf / (SATURATION tf + 20 m)
 
 
@@ -68,13 +71,14 @@ def _slices(terms: np.ndarray, counts: np.ndarray, first: np.ndarray) -> tuple[n
 
 def _index(batches):
     for batch in batches:
-        texts = batch.column(1).cast(pa.binary()).to_pylist()
+        texts = batch.column(1).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
         # Documents of like length share a block, and so a width of signature.
-        order = np.argsort([len(t or b"") for t in texts], kind="stable")
-        for part in groups([len(texts[i] or b"") for i in order]):
+        order = np.argsort(sizes, kind="stable")
+        for part in groups(sizes[order].tolist(), GROUP):
             for k in range(part.start, part.stop, BLOCK):
                 own = order[k:min(k + BLOCK, part.stop)]
-                terms, counts, first, lengths = _vectors([texts[i] for i in own])
+                terms, counts, first, lengths = _vectors(texts.take(pa.array(own)).to_pylist())
                 slices, bits = _slices(terms, counts, first)
                 ids = pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), batch.column(0).take(pa.array(own)))
                 packed = [x.tobytes() for x in (lengths.astype("<i8"), first.astype("<i8"), terms.astype("<u8"),
@@ -224,7 +228,7 @@ def _item_blocks(rows):
     block, size = [], 0
     for row in rows:
         terms = np.unique(hash_words([(row.text or "").encode("utf-8", "replace")]).hashes)
-        if block and size + len(terms) > 4 * TERMS:
+        if block and size + len(terms) > PASS_TERMS:
             yield block
             block, size = [], 0
         block.append((row.item, terms))
