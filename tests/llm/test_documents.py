@@ -125,6 +125,36 @@ def test_shared_passages_are_found(docs):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def sharing(cases):
+    """Documents that hold ``cases``, lists of words, amid words of their own."""
+    return [(i, " ".join([*prose(f"before {i}", 30, 10 ** 6), *case, *prose(f"after {i}", 30, 10 ** 6)]))
+            for i, case in enumerate(cases)]
+
+
+def test_shared_passages_are_found_among_variants(spark):
+    passage = prose("common", 60, 10 ** 6)
+    rng, pairs = random.Random(3), []
+    for n in range(40):
+        own = list(passage)
+        for k in rng.sample(range(60), 10):
+            own[k] = f"changed{n}x{k}"
+        pairs.append(own)
+    rows = sharing(pairs + pairs)
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(bool(r.passages) for r in got) == 80
+
+
+def test_shared_passages_of_common_lines_are_found(spark):
+    # Each pair joins two lines of 25 words that other documents hold alone.
+    lines = [prose(f"line {n}", 25, 10 ** 6) for n in range(10)]
+    joined = [lines[a] + lines[b] for a in range(10) for b in range(10) if a != b][:40]
+    alone = [lines[n % 10] + prose(f"alone {n}", 25, 10 ** 6) for n in range(100)]
+    rows = sharing(joined + alone + joined)
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.passages} == {*range(40), *range(140, 180)}
+    assert all(r.group_id == r.doc_id % 140 for r in got if r.passages)
+
+
 def test_personal_data_equals_brute_force(spark):
     # Made-up addresses and numbers.
     texts = ["é a@b.co x c@d.e.f, a@b.c_d@e.f", None, "", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.0255",
