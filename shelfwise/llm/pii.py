@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.spans import find_spans
+from shelfwise.llm.spans import find_spans, let, running
 from shelfwise.llm.storage import stored
 
 # Kinds in the order of reports.  The first four are reported whenever their
@@ -165,27 +165,50 @@ def personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None =
         f"""transform(found, s -> struct(s.kind as kind, s.start as start, s.end as end, s.found as found,
             s.before as before, {VALID} as valid))""")), "proposed")
     odds = _classifier(proposed.select(F.explode("found").alias("s")))
-    spans = F.expr(f"""filter(filter(found, s -> s.valid), (s, i) -> {IS_BASE} or ({odds} > 0 and not exists(
-        filter(found, s -> s.valid and {IS_BASE}), b -> b.start < s.end and s.start < b.end)))""")
-    return proposed.select(*[F.col(n).alias(c) for c, n in zip(columns, names)], spans.alias("spans"))
+    # A span is clear when no base span that starts before it reaches into it,
+    # and none starts inside it.
+    known = proposed.select(*names, F.expr("filter(found, s -> s.valid)").alias("known"))
+    placed = known.withColumn("placed", F.expr(f"""array_sort(transform(known, (s, i) ->
+        struct(s.start as start, i as i, s.end as end, {IS_BASE} as base)))"""))
+    ends = running("transform(placed, p -> if(p.base, p.end, 0))", "greatest(a, b)")
+    starts = running("reverse(transform(placed, p -> if(p.base, p.start, 2147483647)))", "least(a, b)")
+    clear = let("ends", ends, let("starts", f"reverse({starts})", """array_sort(transform(placed, (p, n) ->
+        struct(p.i as i, ends[n] <= p.start and starts[n] >= p.end as clear)))"""))
+    spans = F.expr(f"filter(known, (s, i) -> {IS_BASE} or (clear[i].clear and {odds} > 0))")
+    return placed.withColumn("clear", F.expr(clear)).select(
+        *[F.col(n).alias(c) for c, n in zip(columns, names)], spans.alias("spans"))
+
+
+# Long texts are cut from blocks of this many characters, as finding a place
+# in a string takes time in proportion to what lies before it.
+BLOCK = 4096
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the personal data of every text by its kind in brackets.
 
-    The columns stay as they are.  Overlapping spans are masked once, from the
+    The columns stay as they are, and so do null and empty texts.  Overlapping spans are masked once, from the
     start of the first to the end of the last.
     """
-    merged = """aggregate(array_sort(transform(spans, s -> struct(s.start as start, s.end as end, s.kind as kind))),
-        cast(array() as array<struct<start:int,end:int,kind:string>>), (done, s) ->
-        if(size(done) > 0 and s.start < try_element_at(done, -1).end,
-           concat(slice(done, 1, size(done) - 1), array(struct(try_element_at(done, -1).start as start,
-                  greatest(try_element_at(done, -1).end, s.end) as end, try_element_at(done, -1).kind as kind))),
-           concat(done, array(s))))"""
-    clean = f"""concat(array_join(transform(cuts, (s, i) -> concat(
-            substring({text}, if(i = 0, 0, cuts[greatest(i - 1, 0)].end) + 1,
-                      s.start - if(i = 0, 0, cuts[greatest(i - 1, 0)].end)), '[', upper(s.kind), ']')), ''),
-        substring({text}, element_at(cuts, -1).end + 1))"""
-    found = personal_data(docs, text).withColumn("cuts", F.expr(merged))
-    return found.withColumn(text, F.when(F.size("cuts") > 0, F.expr(clean)).otherwise(
-        F.col(text))).select(*docs.columns)
+    # A cut begins where all spans before it have ended.
+    merged = let("s", "array_sort(transform(spans, s -> struct(s.start as start, s.end as end, s.kind as kind)))",
+                 let("ends", running("transform(s, x -> x.end)", "greatest(a, b)"), let("heads", """filter(
+        transform(s, (x, i) -> struct(x.start as start, x.kind as kind, i as i)),
+        x -> x.i = 0 or x.start >= ends[greatest(x.i - 1, 0)])""", """transform(heads, (x, n) -> struct(
+        x.start as start, ends[coalesce(get(heads, n + 1).i, size(s)) - 1] as end, x.kind as kind))""")))
+
+    def part(start: str, end: str) -> str:
+        return let("a", start, let("b", end, f"""substring(array_join(slice(blocks, a div {BLOCK} + 1,
+            b div {BLOCK} - a div {BLOCK} + 1), ''), a % {BLOCK} + 1, b - a)"""))
+
+    clean = let("blocks", f"regexp_extract_all(text, '(?s).{{1,{BLOCK}}}', 0)", f"""concat(
+        array_join(transform(cuts, (s, i) -> concat({part("if(i = 0, 0, cuts[greatest(i - 1, 0)].end)", "s.start")},
+                                                    '[', upper(s.kind), ']')), ''),
+        {part("element_at(cuts, -1).end", "length(text)")})""")
+    others = [c for c in docs.columns if c != text]
+    rows = docs.select(F.struct(F.lit(0), *[F.col(f"`{c}`").alias(f"in{i}") for i, c in enumerate(others)]).alias("row"),
+                       F.col(f"`{text}`").cast("string").alias("text"))
+    found = personal_data(rows).withColumn("cuts", F.expr(merged))
+    masked = F.when(F.size("cuts") > 0, F.expr(clean)).otherwise(F.col("text"))
+    return found.select(*[masked.alias(c) if c == text else F.col(f"row.in{others.index(c)}").alias(c)
+                          for c in docs.columns])

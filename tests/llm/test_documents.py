@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -12,6 +13,7 @@ import pytest
 import xxhash
 
 from shelfwise.llm import decontaminate, langid, passages, pieces, pii, secret_scan, simhash
+from shelfwise.llm.spans import running
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -181,6 +183,41 @@ def test_personal_data_equals_brute_force(spark):
     assert masked[1] is None and masked[2] == "" and masked[5] == "[PHONE]. ++[PHONE] ("
 
 
+def test_running_totals(spark):
+    rng = random.Random(5)
+    lists = [[rng.randrange(100) for _ in range(n)] for n in (0, 1, 2, 3, 8, 9, 1000)]
+    rows = spark.createDataFrame([(x,) for x in lists], "x array<int>").selectExpr(
+        "x", f"{running('x', 'a + b')} as total", f"{running('x', 'greatest(a, b)')} as most").collect()
+    for row in rows:
+        assert row.total == list(itertools.accumulate(row.x)) and row.most == list(itertools.accumulate(row.x, max))
+
+
+def test_long_texts_are_masked_everywhere(spark):
+    # Made-up addresses; the text is many times longer than a block.
+    text = " ".join(f"é😀 a{i}@x.org 12-{i}" for i in range(4000)) + " end"
+    docs = spark.createDataFrame([(text, "kept")], "`a.text` string, spans string")
+    (row,) = pii.mask(docs, "a.text").collect()
+    assert row == (re.sub(r"a[0-9]+@x.org", "[EMAIL]", text), "kept")
+
+
+def test_secrets_equal_brute_force(spark):
+    # Made-up credentials.
+    texts = [None, "", "Password: 'abcdefghijkl' token=short secret = abcdefghijklmnop", "é AKIA" + "Z9" * 9,
+             "0123456789abcdef" * 40 + "G" + "a" * 15, "api_key=api-key=aaaaaaaaaaaa apikey:token=bbbbbbbbbbbb",
+             "AKIAAKIA" + "A" * 14 + " AKIA" + "B" * 13, "token=" * 300 + "cccccccccccc"]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[3])], "doc_id long, text string")
+    rules = {"assign": (r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
+                        lambda m: len(m[1]) >= 12),
+             "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
+             "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 16)}
+    for row in secret_scan.scan_all(docs, keep=["text"]).collect():
+        wanted = [(m.start(), n, k, m.end()) for n, (k, (p, ok)) in enumerate(rules.items())
+                  for m in re.finditer(p, row.text or "") if ok(m)]
+        assert [(s.kind, s.start, s.end) for s in row.spans if s.kind in rules] == [
+            (k, a, b) for a, _, k, b in sorted(wanted)]
+    assert secret_scan.scan_all(docs.limit(0)).count() == pii.personal_data(docs.limit(0)).count() == 0
+
+
 def test_estimates_trust_labelers_that_agree():
     votes = [(("card", 1, 1, None), 90), (("card", 0, 0, None), 40), (("card", 1, 0, 1), 5), (("card", 0, 1, 0), 5)]
     chance = pii.estimate(votes)
