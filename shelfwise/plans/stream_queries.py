@@ -33,6 +33,7 @@ from shelfwise.streaming.aggregates import (
 from shelfwise.streaming.carts import CartSuggestions
 from shelfwise.streaming.ingest import MessageIngest
 from shelfwise.streaming.popularity import PopularityStream
+from shelfwise.streaming.reach import ProductReach
 from shelfwise.streaming.runner import drain
 from shelfwise.streaming.shelf import HOURLY_SCHEMA, LivePopularity, VisitBills, VisitState, hourly_takes
 
@@ -374,3 +375,23 @@ def cart_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CART_RECOMMENDATION_STREAM_SQL = CART_RECOMMENDATIONS_SQL
+
+
+def product_reach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different shoppers per product in the week and the four weeks up to each day."""
+    target = work_path(spark, "product-reach")
+    job = ProductReach(target)
+    query = job.start(read_table_stream(spark, data_dir, "purchases"), f"{target}/_checkpoint")
+    query.awaitTermination()
+    return job.current(spark)
+
+
+# The exact numbers; the stream's may differ by a tenth, or by one if that is more.
+PRODUCT_REACH_SQL = """
+WITH p AS (SELECT DISTINCT CAST(floor(day_offset) AS BIGINT) AS bought, product_id, customer_id
+           FROM purchases WHERE product_id IS NOT NULL AND isfinite(day_offset)),
+     d AS (SELECT DISTINCT bought AS day FROM p)
+SELECT day, product_id, count(DISTINCT customer_id) FILTER (WHERE bought > day - 7) AS buyers_7,
+       count(DISTINCT customer_id) AS buyers_28
+FROM d JOIN p ON bought BETWEEN day - 27 AND day GROUP BY day, product_id
+"""
