@@ -3,11 +3,12 @@
 A node of the graph is a distinct vector and links to the nodes with the
 largest inner products found so far.  The first links come from comparing
 vectors within random cells; then every node introduces its neighbours to each
-other, so links improve through neighbours of neighbours, until hardly any
-link changes.  A query walks the graph greedily: the best nodes met so far show
+other when one of them is new to it, so links improve through neighbours of
+neighbours, until hardly any link changes.  A query walks the graph greedily: the best nodes met so far show
 their neighbours, and the best of all are kept, until all of these have been
-asked.  Vectors are packed to half precision for the graph; results
-are scored on the originals in double precision.
+asked.  For the graph, vectors are packed as their direction in half precision
+and their size beside it, so very large and very small ones keep their digits;
+results are scored on the originals in double precision.
 """
 
 from __future__ import annotations
@@ -42,10 +43,16 @@ class Index:
     copies: DataFrame
 
 
-def _matrix(packed) -> np.ndarray:
-    """Packed vectors as the rows of a matrix."""
+def _unpacked(packed) -> tuple[np.ndarray, np.ndarray]:
+    """Directions of packed vectors as the rows of a matrix, and their sizes.
+
+    What ``a`` gains from ``b`` is their product over the size of ``a``, which
+    orders the neighbours of ``a`` as the product does.
+    """
     values = packed.to_pylist() if hasattr(packed, "to_pylist") else packed
-    return np.frombuffer(b"".join(values), np.float16).reshape(len(values), -1).astype(np.float32)
+    raw = np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1)
+    return (np.ascontiguousarray(raw[:, 4:]).view(np.float16).astype(np.float32),
+            np.ascontiguousarray(raw[:, :4]).view(np.float32)[:, 0])
 
 
 def _lists(ids, near, score) -> pa.RecordBatch:
@@ -59,8 +66,10 @@ def _lists(ids, near, score) -> pa.RecordBatch:
 def _pack(largest: float):
     def run(batches):
         for batch in batches:
-            rows = [(np.asarray(v, np.float64) / largest).astype(np.float16).tobytes()
-                    for v in batch.column(1).to_numpy(zero_copy_only=False)]
+            rows = []
+            for v in batch.column(1).to_numpy(zero_copy_only=False):
+                size = np.abs(v).max()
+                rows.append(np.float32(size / largest).tobytes() + (v / size).astype(np.float16).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(rows, pa.binary()), batch.column(1)], ["id", "vec", "original"])
     return run
@@ -70,7 +79,7 @@ def _assign(anchors: list[np.ndarray]):
     """The nearest anchor of each vector, for every set of anchors."""
     def run(batches):
         for batch in batches:
-            vectors = _matrix(batch.column(1))
+            vectors = _unpacked(batch.column(1))[0]
             for i, own in enumerate(anchors):
                 cell = np.concatenate([(vectors[k:k + 1024] @ own.T).argmax(1)
                                        for k in range(0, len(vectors), 1024)] or [np.zeros(0, int)])
@@ -82,11 +91,11 @@ def _assign(anchors: list[np.ndarray]):
 
 def _compare(table: pa.Table) -> pa.Table:
     """The best links within one cell."""
-    ids, vectors = table["id"].to_numpy(), _matrix(table["vec"])
+    ids, (vectors, sizes) = table["id"].to_numpy(), _unpacked(table["vec"])
     near, score = [], []
     top = min(LINKS, len(ids) - 1)
     for k in range(0, len(ids), 512):
-        s = vectors[k:k + 512] @ vectors.T
+        s = vectors[k:k + 512] @ vectors.T * sizes
         s[np.arange(len(s)), np.arange(k, k + len(s))] = -np.inf
         best = np.argpartition(-s, max(top - 1, 0), axis=1)[:, :top]
         near += list(ids[best])
@@ -95,14 +104,17 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _introduce(batches):
-    """(members of a node with their worst links) to better links for them."""
+    """(members of a node with their worst links) to better links for them.
+    Members that the node has long known have met each other before."""
     for batch in batches:
         out = ([], [], [])
         for members in batch.column(0).to_pylist():
             ids = np.array([m["id"] for m in members])
-            vectors = _matrix([m["vec"] for m in members])
-            s = vectors @ vectors.T
-            better = (s > np.array([m["worst"] for m in members])[:, None]) & (ids[:, None] != ids)
+            fresh = np.array([m["fresh"] for m in members])
+            vectors, sizes = _unpacked([m["vec"] for m in members])
+            s = vectors @ vectors.T * sizes
+            better = ((s > np.array([m["worst"] for m in members])[:, None]) & (ids[:, None] != ids)
+                      & (fresh[:, None] | fresh))
             for i in np.flatnonzero(better.any(1)):
                 for part, x in zip(out, (ids[i], ids[better[i]], s[i, better[i]])):
                     part.append(x)
@@ -127,8 +139,8 @@ def _merged(lists: DataFrame) -> DataFrame:
     return stored(both.select("id", "both.near", "both.score").mapInArrow(_merge, _LISTS), "graph")
 
 
-def build(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> Index:
-    """Index every usable row of ``vectors``.
+def build(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", cell: int = CELL) -> Index:
+    """Index every usable row of ``vectors``; ``cell`` of them are compared at once.
 
     Null and zero vectors, those holding nulls or non-finite numbers, and
     those of another length than most are left out.  Equal vectors share a
@@ -147,37 +159,44 @@ def build(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding")
         _pack(largest or 1.0), "id bigint, vec binary, original array<double>"), "nodes")
 
     # A bounded sample, drawn by a hash of the ids.
-    each = max(1, min(ANCHORS, 2 * n // CELL))
+    each = max(1, min(ANCHORS, 2 * n // cell))
     drawn = nodes.orderBy(F.xxhash64("id"), "id").limit(each * CELLS).select("vec").collect()
-    sample = _matrix([bytes(r.vec) for r in drawn]) if drawn else np.zeros((1, 1), np.float32)
+    sample = _unpacked([bytes(r.vec) for r in drawn])[0] if drawn else np.ones((1, 1), np.float32)
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     anchors = [sample[i::CELLS] if len(sample) > i else sample[:1] for i in range(CELLS if each > 1 else 1)]
     cells = nodes.select("id", "vec").mapInArrow(_assign(anchors), "cell bigint, id bigint, vec binary")
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL).alias("parts"))
+    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / cell).alias("parts"))
     cells = cells.join(F.broadcast(parts), "cell")  # at most ANCHORS times CELLS rows
     lists = (cells.groupBy("cell", F.pmod(F.xxhash64("id", "cell"), "parts").alias("part"))
              .applyInArrow(_compare, _LISTS))
-    graph = _merged(lists)
-    changed = n * LINKS if each > 1 else 0
+    graph = _merged(lists).withColumn("fresh", F.col("near"))
+    changed = n * LINKS
     while changed > SETTLED * n * LINKS:
-        before, graph = graph, _merged(_descend(nodes, graph).unionByName(graph))
-        changed = graph.join(before.select("id", F.col("near").alias("old")), "id").agg(
-            F.sum(F.size(F.array_except("near", "old")))).first()[0]
-    return Index(nodes, graph, copies)
+        better = _merged(_descend(nodes, graph).unionByName(graph.drop("fresh")))
+        graph = stored(better.join(graph.select("id", F.col("near").alias("old")), "id").select(
+            "id", "near", "score", F.array_except("near", "old").alias("fresh")), "links")
+        changed = graph.agg(F.sum(F.size("fresh"))).first()[0]
+    return Index(nodes, graph.drop("fresh"), copies)
 
 
 def _descend(nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """Better links found by introducing neighbours to each other."""
-    links = graph.select("id", F.explode(F.arrays_zip("near", "score")).alias("to")).select(
-        "id", F.col("to.near").alias("near"), F.col("to.score").alias("score"))
+    """Better links found by introducing neighbours to each other, where one
+    of the two is ``fresh``."""
+    links = graph.select("id", "fresh", F.explode(F.arrays_zip("near", "score")).alias("to")).select(
+        "id", F.col("to.near").alias("near"), F.col("to.score").alias("score"),
+        F.expr("array_contains(fresh, to.near)").alias("fresh"))
     order = Window.partitionBy("near").orderBy(F.desc("score"), "id")
     back = links.withColumn("n", F.row_number().over(order)).where(F.col("n") <= REVERSE)
-    pairs = links.select(F.col("id").alias("centre"), F.col("near").alias("id")).union(
-        back.select("near", "id")).distinct()
+    # A node has at most LINKS + REVERSE members.
+    known = links.select(F.col("id").alias("centre"), F.col("near").alias("id"), "fresh").union(
+        back.select("near", "id", "fresh")).groupBy("centre").agg(
+        F.collect_set("id").alias("ids"), F.collect_set(F.when(F.col("fresh"), F.col("id"))).alias("new"))
+    pairs = known.where("size(new) > 0").select("centre", "new", F.explode("ids").alias("id")).select(
+        "centre", "id", F.expr("array_contains(new, id)").alias("fresh"))
     worst = graph.select("id", F.when(F.size("near") < LINKS, float("-inf")).otherwise(
         F.array_min("score")).alias("worst"))
-    known = nodes.select("id", "vec").join(worst, "id")
-    members = pairs.join(known, "id").groupBy("centre").agg(
-        F.collect_list(F.struct("id", "vec", "worst")).alias("members"))
+    members = pairs.join(nodes.select("id", "vec").join(worst, "id"), "id").groupBy("centre").agg(
+        F.collect_list(F.struct("id", "vec", "worst", "fresh")).alias("members"))
     return members.select("members").mapInArrow(_introduce, _LISTS)
 
 
@@ -189,8 +208,11 @@ def _advance(batches):
             met = {m["id"]: m["vec"] for m in row["met"] or []}
             for i in row["near"]:
                 met.pop(i, None)
-            ids = np.array([*row["near"], *met], np.int64)
-            score = np.array([*row["score"], *(_matrix([*met.values()]) @ _matrix([row["vec"]])[0] if met else [])])
+            ids, gained = np.array([*row["near"], *met], np.int64), []
+            if met:
+                vectors, sizes = _unpacked([*met.values()])
+                gained = vectors @ _unpacked([row["vec"]])[0][0] * sizes
+            score = np.array([*row["score"], *gained])
             best = np.argsort(-score, kind="stable")[:BEAM]
             asked = {*row["asked"], *row["ask"]}
             near = ids[best].tolist()

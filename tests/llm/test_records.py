@@ -71,24 +71,44 @@ def test_archive_keeps_pages_without_id_and_repeated_pages(spark):
     assert again.page_id is None and "WARC-Refers-To: <urn:page:1>" in again.header
 
 
-def test_search_finds_nearly_all_neighbours(spark):
-    rng = np.random.default_rng(1)
-    vectors = rng.normal(size=(900, 16))
-    vectors[5] = vectors[6] = vectors[7]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(1000, None), (1001, []), (1002, [0.0] * 16), (1003, [float("nan")] * 16), (1004, [1.0]),
-           (1005, [None] * 16)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+def recall(spark, vectors, k=10, **options):
+    """The share of each query's true neighbours that the search finds."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     queries = table.where("vec_id % 5 = 0").select(F.col("vec_id").alias("query_id"))
-    got = neighbours.search(neighbours.build(table), queries, 10).collect()
     found = {}
-    for r in sorted(got, key=lambda r: r["rank"]):
-        found.setdefault(r.query_id, []).append(r.vec_id)
+    for r in neighbours.search(neighbours.build(table, **options), queries, k).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
-    best = {i: np.argsort(-scores[i], kind="stable")[:10].tolist() for i in range(0, 900, 5)}
-    assert found.keys() == best.keys()
-    assert np.mean([len({*found[i]} & {*best[i]}) / 10 for i in best]) >= 0.9
+    assert found.keys() == {*range(0, len(vectors), 5)}
+    return np.mean([len(f & {*np.argsort(-scores[i], kind="stable")[:k].tolist()}) / k for i, f in found.items()])
+
+
+def test_search_finds_nearly_all_neighbours(spark):
+    vectors = np.random.default_rng(1).normal(size=(900, 16))
+    vectors[5] = vectors[6] = vectors[7]
+    assert recall(spark, vectors) >= 0.99
+
+
+def test_links_improve_where_cells_hold_few_vectors(spark):
+    vectors = np.random.default_rng(2).normal(size=(2000, 16))
+    assert recall(spark, vectors, cell=100) >= 0.9
+
+
+def test_vectors_of_very_different_size_keep_their_neighbours(spark):
+    vectors = np.random.default_rng(3).normal(size=(900, 16))
+    vectors[11] *= 1e9
+    vectors[12] *= 1e-9
+    assert recall(spark, vectors, cell=200) >= 0.9
+
+
+def test_unusable_vectors_take_no_part(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(4)] + [
+        (10, None), (11, []), (12, [0.0] * 2), (13, [float("nan")] * 2), (14, [1.0]), (15, [None] * 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = table.select(F.col("vec_id").alias("query_id"))
+    got = {(r.query_id, r.rank, r.vec_id) for r in neighbours.search(neighbours.build(table), queries, 2).collect()}
+    assert got == {(0, 1, 1), (0, 2, 2), (1, 1, 3), (1, 2, 2), (2, 1, 3), (2, 2, 1), (3, 1, 2), (3, 2, 1)}
     assert neighbours.search(neighbours.build(table.limit(0)), queries, 10).count() == 0
 
 
@@ -96,9 +116,10 @@ def test_every_node_introduces_all_its_links(spark):
     """Also its link to a node that many others are closer to."""
     hub, other, far = 100, 101, 102
     vectors = {i: [0.5, 0.0] for i in range(20)} | {hub: [1.0, 0.0], other: [0.9, 0.1], far: [0.1, 0.0]}
-    nodes = spark.createDataFrame([(i, bytearray(np.array(v, np.float16).tobytes())) for i, v in vectors.items()],
-                                  "id long, vec binary")
+    packed = [(i, bytearray(np.float32(1).tobytes() + np.array(v, np.float16).tobytes())) for i, v in vectors.items()]
+    nodes = spark.createDataFrame(packed, "id long, vec binary")
     links = [(i, [hub], [0.5]) for i in range(20)] + [(hub, [], []), (other, [], []), (far, [hub, other], [0.1, 0.09])]
-    graph = spark.createDataFrame(links, "id long, near array<long>, score array<float>")
+    graph = spark.createDataFrame(links, "id long, near array<long>, score array<float>").withColumn(
+        "fresh", F.col("near"))
     met = {(r.id, i) for r in neighbours._descend(nodes, graph).collect() for i in r.near}
     assert {(hub, other), (other, hub)} <= met
