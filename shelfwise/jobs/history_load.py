@@ -23,11 +23,17 @@ from shelfwise.sinks.history import FILES, QUARANTINE, PurchaseHistory
 from shelfwise.sources.logs import read_lines
 
 
+def take_over(history: PurchaseHistory, purchases: DataFrame) -> None:
+    """Start an empty ``history`` with the ``purchases`` made so far."""
+    spark = purchases.sparkSession
+    history.add(purchases, spark.createDataFrame([], QUARANTINE), spark.createDataFrame([], FILES))
+
+
 def publish(history: PurchaseHistory, purchases: DataFrame | None, lines: DataFrame, catalog: DataFrame) -> None:
     """Load landing-file ``lines``; an empty history first takes over ``purchases``."""
     spark = lines.sparkSession
     if purchases is not None and not history.loads(spark):
-        history.add(purchases, spark.createDataFrame([], QUARANTINE), spark.createDataFrame([], FILES))
+        take_over(history, purchases)
     parsed = materialize(parse_lines(lines))
     records = valid_records(parsed, ["file_name"])
     # One row per distinct text, written first so that a short list is broadcast.

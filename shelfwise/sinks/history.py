@@ -9,13 +9,14 @@ history is.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.sinks.manifest import Manifest
+
 PURCHASES = T.StructType([
     T.StructField("transaction_id", T.LongType()), T.StructField("day_offset", T.DoubleType()),
     T.StructField("store_id", T.LongType()), T.StructField("store_zip", T.StringType()),
@@ -37,31 +38,14 @@ class PurchaseHistory:
     def __init__(self, path: str, merge_after: int = MERGE_AFTER):
         self.path = path.rstrip("/")
         self.merge_after = merge_after
-
-    def _manifests(self, spark: SparkSession):
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/manifests")
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        return fs, sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+        self.manifest = Manifest(self.path)
 
     def loads(self, spark: SparkSession) -> list[str]:
         """The folders of the published loads, oldest first."""
-        _, numbers = self._manifests(spark)
-        if not numbers:
-            return []
-        return json.loads(spark.read.text(f"{self.path}/manifests/{numbers[-1]}.json", wholetext=True).first()[0])
+        return self.manifest.read(spark) or []
 
     def _publish(self, spark: SparkSession, loads: list[str]) -> None:
-        fs, numbers = self._manifests(spark)
-        path = spark._jvm.org.apache.hadoop.fs.Path
-        final = path(f"{self.path}/manifests/{numbers[-1] + 1 if numbers else 0}.json")
-        # Written under a name that readers skip, then renamed whole.
-        draft = path(f"{self.path}/manifests/_{uuid.uuid4().hex}")
-        out = fs.create(draft)
-        out.write(bytearray(json.dumps(loads).encode()))
-        out.close()
-        if fs.exists(final) or not fs.rename(draft, final):
-            raise RuntimeError(f"another load was published as {final.toString()}; load again")
+        self.manifest.publish(spark, loads)
 
     def _write(self, tables: dict[str, DataFrame]) -> str:
         name = f"load-{uuid.uuid4().hex[:12]}"
@@ -88,8 +72,8 @@ class PurchaseHistory:
                                     .withColumn("_load", F.lit(number)))
         return rows
 
-    def _current(self, spark: SparkSession, table: str) -> DataFrame:
-        loads = self.loads(spark)
+    def _current(self, spark: SparkSession, table: str, loads: list[str] | None = None) -> DataFrame:
+        loads = self.loads(spark) if loads is None else loads
         rows = self._read(spark, table, loads)
         if len(loads) < 2:
             return rows.drop("_load")
@@ -98,9 +82,17 @@ class PurchaseHistory:
         outdated = [F.col("source_file") == F.col("_file"), F.col("_load") < F.col("_newest")]
         return rows.join(newest, outdated, "left_anti").drop("_load")
 
-    def purchases(self, spark: SparkSession) -> DataFrame:
-        """The purchase history as of the last published load."""
-        return self._current(spark, "purchases")
+    def purchases(self, spark: SparkSession, loads: list[str] | None = None) -> DataFrame:
+        """The purchase history as of the last published load, or as it was
+        when ``loads`` were all."""
+        return self._current(spark, "purchases", loads)
+
+    def changed_purchases(self, spark: SparkSession, since: list[str]) -> DataFrame:
+        """Rows that came or went since ``since`` were all loads."""
+        new = [name for name in self.loads(spark) if name not in since]
+        files = self._read(spark, "files", new).select("source_file").distinct()
+        return self._read(spark, "purchases", new).drop("_load").unionByName(
+            self.purchases(spark, since).join(files, "source_file", "left_semi"))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Invalid lines with the reason, as of the last published load."""
