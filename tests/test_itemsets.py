@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from shelfwise.operators.baskets import basket_items, support_count
+from shelfwise.operators import itemsets
 from shelfwise.operators.itemsets import (
     count_support, frequent_itemsets, grow_candidates, levelwise, local_candidates,
     merge_candidates)
@@ -181,3 +183,15 @@ def test_support_over_many_chunks_equals_brute_force(spark):
     want = {(g, tuple(sorted(set(c)))): sum(g == h and set(c) <= b for h, b in baskets)
             for g, c in candidates.collect()}
     assert _result(count_support(bi, candidates, ["grp"]), by=True) == {k: v for k, v in want.items() if v}
+
+
+def test_a_chunk_is_mined_in_little_memory():
+    """1,000 equal baskets of 12 items: 4,095 sets, each held by every basket."""
+    tracemalloc.start()
+    try:
+        found = set(itemsets._local_itemsets([list(range(12))] * 1000, 1000, None))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == {s for k in range(1, 13) for s in combinations(range(12), k)}
+    assert peak < 5_000_000
