@@ -5,6 +5,8 @@ from __future__ import annotations
 import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -195,3 +197,13 @@ def test_a_chunk_is_mined_in_little_memory():
         tracemalloc.stop()
     assert found == {s for k in range(1, 13) for s in combinations(range(12), k)}
     assert peak < 5_000_000
+
+
+def test_candidates_are_counted_together():
+    """Bitmaps of 128 baskets, three items and sets of one to three of them."""
+    held = np.random.default_rng(1).random((3, 128)) < 0.7
+    bitmaps = np.vstack([np.packbits(held, axis=1).view(np.uint64), np.zeros((1, 2), np.uint64)])
+    sets = [[7], [5, 7], [5, 6], [5, 6, 7], [5, 9]]
+    got = itemsets._held_by(sets, pd.Index([5, 6, 7]), bitmaps)
+    assert got.tolist() == [held[2].sum(), (held[0] & held[2]).sum(), (held[0] & held[1]).sum(),
+                            held.all(axis=0).sum(), 0]
