@@ -50,6 +50,21 @@ def test_cart_suggestions(spark):
     assert got == {1: [(1, 5), (2, 4), (3, 3)], 2: [(1, 5), (0, 4)]}
 
 
+def test_suggestions_are_limited_before_holders_are_sorted(spark):
+    """Held items lead the partner lists, and no candidates are sorted for a join."""
+    pairs = [(0, other, 100 - other) for other in range(1, 20)] + [(1, 2, 5), (1, 30, 91)]
+    pairs = spark.createDataFrame(pairs, "product_a long, product_b long, support long")
+    carts = spark.createDataFrame([(1, [0, 1, 2, 3]), (2, [1])], "cart_id long, items array<long>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recs = recommend(cart_holdings(carts), "cart_id", pairs, 3)
+        assert "SortMergeJoin" not in recs._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.cart_id, r.rank, r.product_id, r.score) for r in recs.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == [(1, 1, 4, 96), (1, 2, 5, 95), (1, 3, 6, 94), (2, 1, 0, 99), (2, 2, 30, 91), (2, 3, 2, 5)]
+
+
 def test_report_lines_format(spark):
     lines = sorted(r.line for r in report_lines(_itemsets(spark)).collect())
     assert "0, 1\t(5)" in lines and "0, 1, 2, 3\t(3)" in lines and len(lines) == 11
