@@ -219,3 +219,17 @@ def test_topic_replayed_over_triggers_restart_and_retry(spark, scratch):
     assert _popular(job, spark) == {3: [0]}
     assert {r.batch_id: r.threshold for r in job.batch_thresholds(spark).collect()} == {0: 60.0, 1: 40.0, 3: 30.0}
     assert {r.item: r.purchases for r in job.latest_counts(spark).collect()}["0"] == 42
+
+
+def test_one_delivery_holds_many_intervals(spark, scratch):
+    """Intervals of two messages: two in the first delivery, the rest in the second."""
+    values = [FULL, FULL, SMALL, SMALL, None, None, FULL]
+    rows = [(10 * i, "\r\n  " if v is None else _message(v)) for i, v in enumerate(values)]
+    topic = spark.createDataFrame(rows, "message_id long, value string")
+    job = PopularityStream(os.path.join(scratch, "out"), messages=2)
+    job.process(topic.where("message_id < 40"), 0)
+    job.process(topic.where("message_id >= 40"), 1)
+    assert _popular(job, spark) == {3: [0]}
+    assert {r.batch_id: r.threshold for r in job.batch_thresholds(spark).collect()} == {0: 60.0, 1: 40.0, 3: 30.0}
+    with pytest.raises(ValueError, match="within an interval"):
+        job.process(topic, 2)
