@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tracemalloc
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from shelfwise.operators import itemsets
 from shelfwise.operators.itemsets import (
     count_support, frequent_itemsets, grow_candidates, levelwise, local_candidates,
     merge_candidates)
+from shelfwise.plans.itemset_queries import frequent_itemsets_by_file
+from shelfwise.session import checkpoint_root
 
 # Six baskets whose frequent sets at three baskets are the eleven below.
 FIXTURE_BASKETS = {0: [0, 1, 2, 3], 1: [0, 1, 2, 3], 2: [0, 1, 2, 3], 3: [1, 2, 3],
@@ -56,7 +59,7 @@ def brute_force(baskets, min_count, min_size=1, max_size=None):
     return out
 
 
-@pytest.mark.parametrize("method", ["levelwise", "fpgrowth", "son"])
+@pytest.mark.parametrize("method", ["levelwise", "depthfirst", "fpgrowth", "son"])
 def test_fixture_itemsets_every_method(spark, method):
     got = _result(frequent_itemsets(_bi(spark, FIXTURE_BASKETS), min_count=3, method=method))
     assert got == FIXTURE_ITEMSETS
@@ -127,6 +130,34 @@ def test_grouped_mining_keeps_groups_apart(spark):
     assert got == {("a", (1, 2)): 3, ("b", (2, 3)): 2}
 
 
+@pytest.mark.parametrize("limits", [{}, {"min_size": 1, "max_size": 3}, {"max_size": 1, "min_size": 1}])
+def test_depth_first_finds_the_sets_of_every_level(spark, monkeypatch, limits):
+    # Blocks of a few items each, so that every pair is grown in many steps.
+    grow = itemsets._grow
+    monkeypatch.setattr(itemsets, "GROWN_TOGETHER", 7)
+    rng = np.random.default_rng(5)
+    baskets = {b: rng.choice(9, rng.integers(1, 9), replace=False).tolist() for b in range(60)}
+    groups = {b: "ab"[b % 2] for b in baskets}
+    bi = _bi(spark, baskets, groups)
+    for bar in ({"min_count": 3}, {"min_support": 0.2}):
+        got = _result(itemsets.depthfirst(bi, by=["grp"], **bar, **limits), by=True)
+        assert got == _result(levelwise(bi, by=["grp"], **bar, **limits), by=True)
+    # Three equal baskets of five items, from one head of two.
+    found = list(grow(np.array([[0, 1]]), np.array([3]), np.zeros(3, int), np.tile([2, 3, 4], 3),
+                      np.array([0, 3, 6]), np.array([3, 6, 9]), None))
+    assert sorted(tuple(s) for sets, _, _ in found for s in sets) == [
+        (0, 1, 2), (0, 1, 2, 3), (0, 1, 2, 3, 4), (0, 1, 2, 4), (0, 1, 3), (0, 1, 3, 4), (0, 1, 4)]
+
+
+def test_mining_a_file_stores_its_baskets_and_not_its_sets(spark, scratch):
+    pd.DataFrame([("drop.csv", c, p) for c in range(3) for p in range(16)],
+                 columns=["source_file", "customer_id", "product_id"]).to_parquet(f"{scratch}/purchases.parquet")
+    work = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(work.rglob("part-*"))
+    assert frequent_itemsets_by_file(spark, scratch).count() == 2 ** 16 - 17
+    assert sum(f.stat().st_size for f in set(work.rglob("part-*")) - before) < 100_000
+
+
 def test_count_support_matches_containment(spark):
     bi = _bi(spark, FIXTURE_BASKETS)
     cands = spark.createDataFrame([([0, 3],), ([3, 1, 2],), ([0, 9],), ([2],)], "itemset array<long>")
@@ -158,7 +189,7 @@ def test_frequent_itemsets_by_group_front_door(spark):
     assert got == {("a", (1, 2)): 2}
 
 
-@pytest.mark.parametrize("method", ["levelwise", "fpgrowth", "son"])
+@pytest.mark.parametrize("method", ["levelwise", "depthfirst", "fpgrowth", "son"])
 def test_hot_shopper_and_hot_product(spark, method):
     # One shopper buys every product many times over (a third of all lines),
     # and product 1 is on most lines: results equal brute force.
