@@ -157,6 +157,21 @@ def test_shared_passages_of_common_lines_are_found(spark):
     assert all(r.group_id == r.doc_id % 140 for r in got if r.passages)
 
 
+def test_near_copies_beside_a_common_line_are_found(spark):
+    # All documents hold the same 40 words.  What follows them has one near-copy.
+    line = prose("line 0", 40, 10 ** 6)
+    cases = [line + prose(f"own {n}", 25, 10 ** 6) for n in range(1000)]
+    rng, changed = random.Random(4), [list(case) for case in cases]
+    for n, case in enumerate(changed):
+        case[rng.randrange(65)] = f"changed{n}"
+    rows = sharing(cases + changed)
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    group = {r.doc_id: r.group_id for r in got}
+    assert all(group[n] == n for n in range(1000))
+    # Hashes decide who is compared: two pairs in a thousand may miss.
+    assert sum(group[n + 1000] == n for n in range(1000)) >= 998
+
+
 def test_personal_data_equals_brute_force(spark):
     # Made-up addresses and numbers.
     texts = ["é a@b.co x c@d.e.f, a@b.c_d@e.f", None, "", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.0255",
