@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from shelfwise.operators.baskets import basket_items, support_count
 from shelfwise.operators import itemsets
+from shelfwise.operators.index import index_rows
 from shelfwise.operators.itemsets import (
     count_support, frequent_itemsets, grow_candidates, levelwise, local_candidates,
     merge_candidates)
@@ -238,3 +239,25 @@ def test_candidates_are_counted_together():
     got = itemsets._held_by(sets, pd.Index([5, 6, 7]), bitmaps)
     assert got.tolist() == [held[2].sum(), (held[0] & held[2]).sum(), (held[0] & held[1]).sum(),
                             held.all(axis=0).sum(), 0]
+
+
+def test_sets_of_the_same_baskets_share_a_row(spark):
+    # Three baskets with 18 items in common and a fourth with some of them: 262,125 sets.
+    shared = list(range(18))
+    bi = _bi(spark, {0: shared, 1: shared + [20], 2: shared + [21], 3: [2, 5, 7, 20]})
+    rows = itemsets.depthfirst(bi, min_count=3, min_size=2, listed=False)
+    assert rows.count() < 200
+    listed = itemsets.list_itemsets(rows)
+    assert listed.distinct().count() == listed.count() == 2 ** 18 - 19
+    assert {(r.itemset == sorted(set(r.itemset)), r.size == len(r.itemset), r.support == 3 + ({2, 5, 7} >= set(r.itemset)))
+            for r in listed.sample(0.05, 1).union(listed.where("support = 4")).collect()} == {(True, True, True)}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sets(st.integers(0, 7), min_size=2), min_size=3, max_size=8))
+def test_an_index_of_shared_rows_lists_every_set_under_each_item(spark, baskets):
+    rows = itemsets.depthfirst(_bi(spark, dict(enumerate(baskets))), min_count=2, min_size=2, listed=False)
+    got = sorted((r.item, tuple(r.itemset), r["size"], r.support)
+                 for r in itemsets.list_itemsets(index_rows(rows)).collect())
+    assert got == sorted((item, s, len(s), n) for s, n in brute_force(dict(enumerate(baskets)), 2, 2).items()
+                         for item in s)
