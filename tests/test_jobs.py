@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.jobs import itemset_batch, product_index, purchase_ingest
+from shelfwise.operators.itemsets import list_itemsets
 
 # Made-up landing lines: three customers buying the same two products in one
 # file, plus a header line, a blank line and a short line.
@@ -61,6 +63,26 @@ def test_outputs_of_a_run_that_finds_nothing_can_be_read(spark, scratch):
     assert {"run_id", "itemset"} <= set(spark.read.parquet(f"{out}/sets/itemsets").columns)
 
 
+def test_sets_of_the_same_customers_share_their_published_entries(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    # A made-up landing file: three customers who all buy the same 16 products.
+    with open(os.path.join(landing, "drop.csv"), "w") as fh:
+        fh.writelines(f"1,0.5,1001,02134,{customer},Made Up,00501,category=toy;brand=Acme;size={size}\n"
+                      for customer in range(3) for size in range(10, 26))
+    itemset_batch.run(spark, landing, out, "r1")
+    sets, index = spark.read.parquet(f"{out}/itemsets"), spark.read.parquet(f"{out}/index")
+    assert sets.count() == 120 and index.count() < 2000
+    assert list_itemsets(sets).count() == 2 ** 16 - 17
+    assert list_itemsets(index).count() == 16 * (2 ** 15 - 1)
+    entries = "array<struct<itemset: array<string>, optional: array<string>>>"
+    documents = spark.read.parquet(f"{out}/documents").selectExpr(
+        "item", f"explode(from_json(document, 'entries {entries}').entries) as entry")
+    held = documents.where("array_contains(entry.itemset, item)").groupBy("item").agg(
+        F.sum(F.expr("shiftleft(1, size(entry.optional))")).alias("n"))
+    assert [r.n for r in held.collect()] == [2 ** 15 - 1] * 16
+
+
 def test_purchase_ingest_reload_replaces_file_rows(spark, scratch):
     landing, out = _landing(scratch), os.path.join(scratch, "out")
     purchase_ingest.run(spark, landing, out)
